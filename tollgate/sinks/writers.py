@@ -11,13 +11,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.errors import ConfigError
-from tollgate.sources.readers import normalize_format
+from tollgate.sources.readers import DELTA_MISSING, missing_delta_connector, normalize_format
 
 # Save modes, case-insensitive, with the Spark mode each one maps to.
 SAVE_MODES = {
@@ -130,11 +129,10 @@ def _save(df: DataFrame, spec: SinkSpec, path: str) -> None:
     else:
         try:
             w.format("delta").save(path)
-        except AnalysisException as exc:
-            raise ConfigError(
-                "Format 'DELTA' needs the Delta Lake connector on the classpath "
-                "(package io.delta:delta-spark and its session extension)"
-            ) from exc
+        except Exception as exc:
+            if missing_delta_connector(exc):
+                raise ConfigError(DELTA_MISSING) from exc
+            raise
 
 
 def write_sink(df: DataFrame, spec: SinkSpec) -> None:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,10 +50,19 @@ def read_source(
         return reader.parquet(path)
     try:
         return reader.format("delta").load(path)
-    except AnalysisException as exc:
-        if "DATA_SOURCE_NOT_FOUND" in str(exc) or "delta" in str(exc).lower():
-            raise ConfigError(
-                "Format 'DELTA' needs the Delta Lake connector on the classpath "
-                "(package io.delta:delta-spark and its session extension)"
-            ) from exc
+    except Exception as exc:
+        if missing_delta_connector(exc):
+            raise ConfigError(DELTA_MISSING) from exc
         raise
+
+
+DELTA_MISSING = (
+    "Format 'DELTA' needs the Delta Lake connector on the classpath "
+    "(package io.delta:delta-spark and its session extension)"
+)
+
+
+def missing_delta_connector(exc: Exception) -> bool:
+    """Whether ``exc`` says Spark found no data source named ``delta``."""
+    text = str(exc)
+    return "DATA_SOURCE_NOT_FOUND" in text or "delta.DefaultSource" in text
