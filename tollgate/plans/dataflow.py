@@ -44,6 +44,7 @@ from tollgate.operators.fields import FIELD_FUNCTIONS, add_fields, field_columns
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
 from tollgate.sinks.writers import SinkSpec, write_sink
 from tollgate.sources.readers import normalize_format, read_source
+from tollgate.sources.tables import spread
 
 TRANSFORMATION_TYPES = ("validate_fields", "add_fields")
 
@@ -154,7 +155,7 @@ class Dataflow:
         data: dict[str, DataFrame] = dict(self.inputs)
         lineage: dict[str, set[str]] = {n: set() for n in data}
         for name, path, fmt, options, schema in self._sources:
-            data[name] = read_source(self.spark, path, fmt, options, schema)
+            data[name] = spread(read_source(self.spark, path, fmt, options, schema))
             lineage[name] = set()
         handles: dict[str, tuple] = {}
         for name, kind, source, arg in self._steps:

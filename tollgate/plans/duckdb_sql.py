@@ -210,3 +210,34 @@ SELECT dataflow, seq, field, rule,
 FROM check_specs
 QUALIFY problem IS NOT NULL
 """
+
+_RECORD_COLUMNS = (
+    "policy_number, plate_number, driver_age, vehicle_make, vehicle_year, price, coverage_type, variant, "
+    "deductible, policy_start_date, policy_end_date, remarks, _corrupt_record, source_file, file_modified_at"
+)
+
+ACCEPTED_RECORDS_SQL = f"SELECT {_RECORD_COLUMNS} FROM {RECORDS_FLAGGED} WHERE NOT ko"
+
+DISTINCT_RECORDS_ACCEPTED_SQL = f"SELECT DISTINCT {_RECORD_COLUMNS}, NOT ko AS accepted FROM {RECORDS_FLAGGED}"
+
+FAILURE_DETAIL_SQL = " UNION ALL ".join(
+    f"SELECT policy_number, source_file, '{c}.{r}' AS check_key, "
+    f"'Field ''{c}'' failed rule ''{r}''' AS message FROM {RECORDS_FLAGGED} WHERE f{i}"
+    for i, (c, r) in enumerate(INTAKE_CHECKS, 1)
+)
+
+_KEYED = sorted((f"{c}.{r}", i) for i, (c, r) in enumerate(INTAKE_CHECKS, 1))
+CHECK_PAIRS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{a}' AS check_a, '{b}' AS check_b, count(*) FILTER (WHERE f{i} AND f{j}) AS rows "
+    f"FROM {RECORDS_FLAGGED}"
+    for n, (a, i) in enumerate(_KEYED)
+    for b, j in _KEYED[n + 1:]
+) + ") WHERE rows > 0"
+
+_FIELDS = list(dict.fromkeys(c for c, _ in INTAKE_CHECKS))
+FIELD_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS field, count(*) FILTER (WHERE {f} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {' OR '.join(f'f{i}' for i, (c, _) in enumerate(INTAKE_CHECKS, 1) if c == f)}) "
+    f"AS failed_rows, count(DISTINCT {f}) AS distinct_values FROM {RECORDS_FLAGGED}"
+    for f in _FIELDS
+)

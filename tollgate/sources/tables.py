@@ -20,7 +20,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    task slots (one unsplittable file, a single row group) over all slots.
+
+    Large inputs already arrive in many partitions and pass through
+    untouched, so this never adds a shuffle where the scan is parallel.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def declared_checks(specs: DataFrame, dataflow: str) -> list[tuple[str, str]]:

@@ -94,23 +94,55 @@ def routed_messages(stream: DataFrame, v: Validator) -> DataFrame:
     return v.route(with_policy(stream), ACCEPTED_COLUMN)
 
 
+def _route_batch_writer(accepted: str, dead_letter: str, columns: list[str]):
+    """foreachBatch sink writing one micro-batch to both outputs. Each output
+    gets the batch under its own ``batch_id`` partition, overwritten on
+    replay, so a batch re-run after a restart replaces its own files instead
+    of adding copies; the batch is cached so the log is read once for both."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            for path, flag, cols in (
+                (accepted, F.col(ACCEPTED_COLUMN), columns),
+                (dead_letter, ~F.col(ACCEPTED_COLUMN), [*columns, ERROR_COLUMN]),
+            ):
+                (tagged.filter(flag).select(*cols, "batch_id")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(path))
+        finally:
+            tagged.unpersist()
+
+    return write_batch
+
+
 def policy_stream_ingestion(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """Validate each submission and append it to the accepted sink or to the
-    dead-letter sink. The job is started twice: the restart finds all
-    progress committed and adds nothing. Returns both sinks as one table."""
+    dead-letter sink. Progress lives in the checkpoint, and each micro-batch
+    is written idempotently, so a restart neither loses nor repeats a
+    message. Returns both sinks as one table."""
     v = validator_for(spark, tables_dir, POLICY_STREAM, clock)
     out = job_folder(spark, "policy_stream_ingestion")
     cols = ["msg_offset", *POLICY_COLUMNS]
-    for _attempt in range(2):
-        routed_stream = routed_messages(log_stream(spark, tables_dir), v)
-        _run_to_files(routed_stream.filter(F.col(ACCEPTED_COLUMN)).select(*cols),
-                      f"{out}/accepted", f"{out}/_checkpoints/accepted")
-        _run_to_files(routed_stream.filter(~F.col(ACCEPTED_COLUMN)).select(*cols, ERROR_COLUMN),
-                      f"{out}/dead_letter", f"{out}/_checkpoints/dead_letter")
+    routed_stream = routed_messages(log_stream(spark, tables_dir), v).select(*cols, ACCEPTED_COLUMN, ERROR_COLUMN)
+    q = (
+        routed_stream.writeStream.foreachBatch(_route_batch_writer(f"{out}/accepted", f"{out}/dead_letter", cols))
+        .option("checkpointLocation", f"{out}/_checkpoints")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _await(q)
+    return read_routed_sinks(spark, out, cols)
+
+
+def read_routed_sinks(spark: SparkSession, out: str, cols: list[str]) -> DataFrame:
+    """Accepted and dead-letter outputs of :func:`policy_stream_ingestion` as
+    one table with ``accepted`` and the error map."""
     ok = spark.read.parquet(f"{out}/accepted")
     ko = spark.read.parquet(f"{out}/dead_letter")
-    return ok.select(*cols, F.lit(True).alias(ACCEPTED_COLUMN), F.lit(None).cast(ko.schema[ERROR_COLUMN].dataType)
-                     .alias(ERROR_COLUMN)).unionByName(ko.select(*cols, F.lit(False).alias(ACCEPTED_COLUMN), ERROR_COLUMN))
+    errors_type = ko.schema[ERROR_COLUMN].dataType
+    return ok.select(*cols, F.lit(True).alias(ACCEPTED_COLUMN), F.lit(None).cast(errors_type).alias(ERROR_COLUMN)) \
+        .unionByName(ko.select(*cols, F.lit(False).alias(ACCEPTED_COLUMN), ERROR_COLUMN))
 
 
 def stream_dead_letter(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
