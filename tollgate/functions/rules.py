@@ -16,6 +16,7 @@ import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from tollgate.errors import ConfigError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,7 +167,7 @@ class RuleRegistry:
         the NULL check, so a user rule always fails a NULL field.
         """
         if name in self._rules:
-            raise ValueError(f"Rule '{name}' is already defined")
+            raise ConfigError(f"Rule '{name}' is already defined")
         takes_ctx = len(inspect.signature(fn).parameters) >= 2
         rule: RuleFn = fn if takes_ctx else (lambda n, ctx, _fn=fn: _fn(n))
         out = RuleRegistry(self._rules)
@@ -176,7 +177,7 @@ class RuleRegistry:
 
     def verdict(self, rule: str, name: str, ctx: RuleContext) -> Column:
         if rule not in self._rules:
-            raise ValueError(f"Unknown validation rule '{rule}'. Available rules: {self.names()}")
+            raise ConfigError(f"Unknown validation rule '{rule}'. Available rules: {self.names()}")
         return self._rules[rule](name, ctx)
 
     def may_be_unknown(self, rule: str, name: str, ctx: RuleContext) -> bool:

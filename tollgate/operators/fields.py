@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
+from tollgate.errors import ConfigError
 from pyspark.sql import Column, DataFrame
 
 from tollgate.functions.clock import RunClock
@@ -29,7 +30,7 @@ def field_columns(
     for item in fields:
         name, fn = (item["name"], item["function"]) if isinstance(item, Mapping) else item
         if fn not in functions:
-            raise ValueError(f"Unknown field function '{fn}'. Available: {sorted(functions)}")
+            raise ConfigError(f"Unknown field function '{fn}'. Available: {sorted(functions)}")
         out[name] = functions[fn](clock)
     return out
 

@@ -17,6 +17,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from tollgate.errors import ConfigError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,14 +61,14 @@ class CheckList(Sequence):
         for c in checks:
             check = c if isinstance(c, Check) else Check(*c)
             if check.rule not in self.registry:
-                raise ValueError(
+                raise ConfigError(
                     f"Unknown validation rule '{check.rule}' for field '{check.field}'. "
                     f"Available rules: {self.registry.names()}"
                 )
             seen.setdefault(check, None)
         self.checks: tuple[Check, ...] = tuple(seen)
         if len(self.checks) > MAX_CHECKS:
-            raise ValueError(f"{len(self.checks)} checks exceed the limit of {MAX_CHECKS}")
+            raise ConfigError(f"{len(self.checks)} checks exceed the limit of {MAX_CHECKS}")
 
     @classmethod
     def from_config(cls, validations: Iterable[dict], registry: RuleRegistry | None = None) -> CheckList:
@@ -105,7 +106,7 @@ class Validator:
         end_field: str = "policy_end_date",
     ):
         if unknown not in ("pass", "fail"):
-            raise ValueError("unknown must be 'pass' or 'fail'")
+            raise ConfigError("unknown must be 'pass' or 'fail'")
         self.checks = checks
         self.run_year = run_year
         self.unknown = unknown
@@ -118,7 +119,7 @@ class Validator:
         top = {f.name for f in df.schema.fields}
         for field in self.checks.fields:
             if "." not in field and field not in top:
-                raise ValueError(f"Checked column '{field}' is not in the input ({sorted(top)})")
+                raise ConfigError(f"Checked column '{field}' is not in the input ({sorted(top)})")
         return RuleContext(df.schema, self.run_year, self.end_field)
 
     def verdicts(self, df: DataFrame) -> list[tuple[Check, Column, bool]]:
