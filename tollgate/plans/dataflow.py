@@ -26,7 +26,9 @@ or field-function names, unknown inputs, bad formats or save modes, and
 overwrites of the dataflow's own sources all fail first. Building the
 transformations is lazy; the sinks are the only actions, and each validation
 step's accepted/rejected counts are observed during those writes instead of
-costing extra passes over the input.
+costing extra passes over the input. When several writes read through one
+validation step, its routed rows are persisted (memory, spilling to disk) so
+the checks run once; lost blocks are recomputed from the lineage.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +90,7 @@ class Dataflow:
         registry: RuleRegistry | None = None,
         inputs: Mapping[str, DataFrame] | None = None,
         unknown: str = "pass",
+        cache_fanout: bool = True,
     ):
         self.spark = spark
         self.spec = spec
@@ -94,6 +98,7 @@ class Dataflow:
         self.registry = registry or default_registry()
         self.inputs = dict(inputs or {})
         self.unknown = unknown
+        self.cache_fanout = cache_fanout
         self.name = _required(spec, "name", "Dataflow")
         self._check()
 
@@ -101,6 +106,7 @@ class Dataflow:
 
     def _check(self) -> None:
         names: set[str] = set(self.inputs)
+        steps_of: dict[str, set[str]] = {n: set() for n in names}
         self._source_paths: list[str] = []
         self._sources = []
         for src in self.spec.get("sources") or []:
@@ -110,6 +116,7 @@ class Dataflow:
             self._sources.append((name, path, fmt, dict(src.get("options") or {}), src.get("schema")))
             self._source_paths += [path] if isinstance(path, str) else list(path)
             names.add(name)
+            steps_of[name] = set()
         self._steps = []
         for step in self.spec.get("transformations") or []:
             name = _required(step, "name", "Transformation")
@@ -122,11 +129,13 @@ class Dataflow:
                 checks = CheckList.from_config(params.get("validations") or [], self.registry)
                 self._steps.append((name, kind, source, checks))
                 names |= {f"{name}_ok", f"{name}_ko"}
+                steps_of[f"{name}_ok"] = steps_of[f"{name}_ko"] = steps_of[source] | {name}
             elif kind == "add_fields":
                 fields = params.get("addFields") or []
                 field_columns(fields, self.clock, FIELD_FUNCTIONS)
                 self._steps.append((name, kind, source, fields))
                 names.add(name)
+                steps_of[name] = set(steps_of[source])
             else:
                 raise ConfigError(
                     f"Unsupported transformation type '{kind}'. Supported: {list(TRANSFORMATION_TYPES)}"
@@ -146,6 +155,11 @@ class Dataflow:
                 protected=self._source_paths,
             )
             self._sinks.append((label, source, spec))
+        # How many sink writes read through each validation step.
+        self._fanout = {step[0]: 0 for step in self._steps}
+        for _label, source, spec in self._sinks:
+            for step in steps_of[source]:
+                self._fanout[step] += len(spec.paths)
 
     # -- running ---------------------------------------------------------------
 
@@ -154,6 +168,7 @@ class Dataflow:
         steps each dataset descends from, and per-step count handles."""
         data: dict[str, DataFrame] = dict(self.inputs)
         lineage: dict[str, set[str]] = {n: set() for n in data}
+        self._cached: list[DataFrame] = []
         for name, path, fmt, options, schema in self._sources:
             data[name] = spread(read_source(self.spark, path, fmt, options, schema))
             lineage[name] = set()
@@ -167,6 +182,11 @@ class Dataflow:
                 observed = routed.observe(
                     obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(ACCEPTED_COLUMN)).alias("ok")
                 )
+                if self.cache_fanout and self._fanout.get(name, 0) >= 2:
+                    # Several writes read this step: run the checks once and
+                    # keep the routed rows (spilling to disk) for the rest.
+                    observed = observed.persist(StorageLevel.MEMORY_AND_DISK)
+                    self._cached.append(observed)
                 keep = [c for c in df.columns if c != ERROR_COLUMN]
                 data[f"{name}_ok"] = observed.filter(F.col(ACCEPTED_COLUMN)).select(*keep)
                 data[f"{name}_ko"] = observed.filter(~F.col(ACCEPTED_COLUMN)).select(*keep, ERROR_COLUMN)
@@ -181,9 +201,13 @@ class Dataflow:
     def run(self) -> DataflowResult:
         data, lineage, handles = self.build()
         observed: set[str] = set()
-        for _label, source, spec in self._sinks:
-            write_sink(data[source], spec)
-            observed |= lineage[source]
+        try:
+            for _label, source, spec in self._sinks:
+                write_sink(data[source], spec)
+                observed |= lineage[source]
+        finally:
+            for df in self._cached:
+                df.unpersist()
         counts = {}
         for step, (obs, validator, df) in handles.items():
             if step in observed:

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.clock import RunClock
@@ -48,28 +48,24 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, support: float |
 
     A frequent-items pass (bounded to about ``1 / support`` candidates,
     with no false negatives above ``support``) proposes candidates; one more
-    pass counts each candidate exactly with one conditional counter per
-    candidate. Neither pass shuffles per value, so a hot value costs nothing
-    extra and no grouping of the whole column is needed.
+    pass counts each candidate exactly, folding all other values into one
+    group. Neither pass shuffles per value, so a hot value costs nothing
+    extra and no grouping of the whole column is needed; the final window
+    runs over at most ``1 / support + 1`` rows.
     """
     support = support or min_share / 2
     values = df.select(column).filter(F.col(column).isNotNull())
     candidates = [c for c in values.freqItems([column], support).first()[0] if c is not None]
-    tally = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col(column) == F.lit(c)).alias(f"c{i}") for i, c in enumerate(candidates)],
+    # Every non-candidate value is folded into one NULL group, so the tally
+    # shuffles at most (candidates + 1) rows per task and yields the total too.
+    kept = F.col(column).isin(candidates) if candidates else F.lit(False)
+    tally = values.groupBy(F.when(kept, F.col(column)).alias(column)).agg(
+        F.count(F.lit(1)).alias("approx_rows")
     )
-    rows = [
-        F.struct(F.lit(c).alias(column), F.col(f"c{i}").alias("approx_rows"))
-        for i, c in enumerate(candidates)
-    ]
-    if not rows:
-        return values.limit(0).select(column, F.lit(0).cast("long").alias("approx_rows"),
-                                      F.lit(0.0).alias("approx_share"))
+    total = F.sum("approx_rows").over(Window.partitionBy())
     return (
-        tally.select("n", F.inline(F.array(*rows)))
-        .withColumn("approx_share", F.col("approx_rows") / F.col("n"))
-        .filter(F.col("approx_share") >= min_share)
+        tally.withColumn("approx_share", F.col("approx_rows") / total)
+        .filter(F.col(column).isNotNull() & (F.col("approx_share") >= min_share))
         .select(column, "approx_rows", "approx_share")
     )
 

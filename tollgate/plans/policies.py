@@ -3,6 +3,7 @@ policy-vehicle key, its full history, and fleet summaries."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,15 @@ def policy_latest_version(spark: SparkSession, tables_dir: str, clock: RunClock
     Parquet, then merge the same deliveries again to show the merge is
     idempotent; returns the stored table."""
     batch = accepted_records(spark, tables_dir, clock).select(*POLICY_KEY, *DELIVERY_ORDER)
+    # The batch feeds two merges; keep it instead of validating twice.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     table = f"{job_folder(spark, 'policy_latest_version')}/policies"
-    merge_latest(None, batch, POLICY_KEY, DELIVERY_ORDER).write.mode("overwrite").parquet(f"{table}/v1")
-    stored = spark.read.parquet(f"{table}/v1")
-    merge_latest(stored, batch, POLICY_KEY, DELIVERY_ORDER).write.mode("overwrite").parquet(f"{table}/v2")
+    try:
+        merge_latest(None, batch, POLICY_KEY, DELIVERY_ORDER).write.mode("overwrite").parquet(f"{table}/v1")
+        stored = spark.read.parquet(f"{table}/v1")
+        merge_latest(stored, batch, POLICY_KEY, DELIVERY_ORDER).write.mode("overwrite").parquet(f"{table}/v2")
+    finally:
+        batch.unpersist()
     return spark.read.parquet(f"{table}/v2")
 
 
@@ -47,15 +53,29 @@ def policy_history_versions(spark: SparkSession, tables_dir: str, clock: RunCloc
 
 
 def fleet_policy_summary(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
-    """Policy numbers covering at least two vehicles among accepted records."""
-    return (
+    """Policy numbers covering at least two vehicles among accepted records.
+
+    Aggregated in two levels: first per (policy, plate), then per policy. A
+    fleet number holding a large share of all rows is spread over its
+    vehicles in the first level and arrives at the second as one row per
+    vehicle, and no row-expanding distinct-count plan is needed.
+    """
+    per_vehicle = (
         accepted_records(spark, tables_dir, clock)
-        .groupBy("policy_number")
+        .groupBy("policy_number", "plate_number")
         .agg(
-            F.count_distinct("plate_number").alias("vehicles"),
-            F.count(F.lit(1)).alias("accepted_rows"),
-            F.sum("price").alias("premium_total"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("price").alias("premium"),
             F.min("policy_start_date").alias("first_start"),
         )
+    )
+    return (
+        per_vehicle.groupBy("policy_number")
+        .agg(
+            F.count("plate_number").alias("vehicles"),
+            F.sum("rows").cast("long").alias("accepted_rows"),
+            F.sum("premium").alias("premium_total"),
+            F.min("first_start").alias("first_start"),
+        )
         .filter(F.col("vehicles") >= 2)
     )
