@@ -11,19 +11,27 @@ from tollgate.plans.common import AS_OF_CLOCK, policy_records
 from tollgate.plans.policies import accepted_records
 from tollgate.plans.reports import manifest_dates
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
 # Quantile sketch accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_policies_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct policy numbers per business date."""
-    records = policy_records(spark, tables_dir).select("source_file", "policy_number")
+    """Estimated distinct policy numbers per business date.
+
+    Records are first folded into one HyperLogLog sketch per landed file, so
+    the join with the manifest is file-to-file and moves sketches (a few KB
+    each) instead of every record; the sketches of a date are then merged.
+    """
+    per_file = policy_records(spark, tables_dir).groupBy("source_file").agg(
+        F.hll_sketch_agg("policy_number", SKETCH_LG_K).alias("sketch")
+    )
     return (
-        records.join(manifest_dates(spark, tables_dir), "source_file", "left")
+        per_file.join(manifest_dates(spark, tables_dir), "source_file", "left")
         .groupBy("batch_date")
-        .agg(F.approx_count_distinct("policy_number", DISTINCT_RSD).alias("distinct_policies"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("batch_date", F.hll_sketch_estimate("sketch").alias("distinct_policies"))
     )
 
 
