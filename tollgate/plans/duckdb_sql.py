@@ -241,3 +241,9 @@ FIELD_PROFILE_SQL = " UNION ALL ".join(
     f"AS failed_rows, count(DISTINCT {f}) AS distinct_values FROM {RECORDS_FLAGGED}"
     for f in _FIELDS
 )
+
+FAILURES_PER_BROKER_AND_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT broker_code, count(*) AS rows, CAST({i} AS INTEGER) AS seq, '{c}.{r}' AS check_key, "
+    f"count(*) FILTER (WHERE f{i}) AS failures FROM {DROPS_FLAGGED} GROUP BY broker_code"
+    for i, (c, r) in enumerate(INTAKE_CHECKS, 1)
+)
