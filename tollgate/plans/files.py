@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from tollgate.plans.common import (
     broker_drops,
     policy_records,
     routed,
+    specs,
     validator_for,
 )
-from tollgate.sinks.writers import write
+from tollgate.plans.dataflow import Dataflow
+from tollgate.plans.ingestion import ingestion_spec
+from tollgate.sources.tables import declared_checks
 from tollgate.sources.tables import load_table
 from tollgate.workspace import job_folder
 
@@ -45,13 +49,16 @@ def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_ingestion(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """Ingestion of distinct records: exact repeats collapse before the checks
-    run, then distinct accepted and rejected rows are written."""
+    run, then distinct accepted and rejected rows are written. The distinct
+    set feeds the declared ingestion dataflow, which runs the checks once
+    for both outputs."""
     distinct = policy_records(spark, tables_dir).select(*POLICY_RECORD_COLUMNS).distinct()
-    v = validator_for(spark, tables_dir, POLICY_INTAKE, clock)
+    checks = declared_checks(specs(spark, tables_dir), POLICY_INTAKE)
     out = job_folder(spark, "deduplicated_ingestion")
-    ok, ko = v.split(distinct)
-    write(ok.withColumn(INGESTION_COLUMN, clock.timestamp_text()), f"{out}/accepted", "PARQUET")
-    write(ko, f"{out}/discard", "PARQUET")
+    spec = ingestion_spec(POLICY_INTAKE, {"name": "policy_inputs"}, checks,
+                          f"{out}/accepted", f"{out}/discard", "PARQUET")
+    spec["sources"] = []
+    Dataflow(spark, spec, clock, inputs={"policy_inputs": distinct}).run()
     return (
         spark.read.parquet(f"{out}/accepted").drop(INGESTION_COLUMN).withColumn(ACCEPTED_COLUMN, F.lit(True))
         .unionByName(spark.read.parquet(f"{out}/discard").drop(ERROR_COLUMN).withColumn(ACCEPTED_COLUMN, F.lit(False)))
@@ -147,7 +154,8 @@ def load_new_files(
     load_id = uuid.uuid4().hex
     records = policy_records(spark, tables_dir).join(files.select("source_file"), "source_file", "left_semi")
     v = validator_for(spark, tables_dir, POLICY_INTAKE, clock)
-    tagged = routed(records, v).withColumn("load_id", F.lit(load_id))
+    # Three outputs read the routed rows: run the checks once.
+    tagged = routed(records, v).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
     ok = tagged.filter(F.col(ACCEPTED_COLUMN)).drop(ACCEPTED_COLUMN, ERROR_COLUMN).withColumn(
         INGESTION_COLUMN, clock.timestamp_text()
     )
@@ -166,6 +174,7 @@ def load_new_files(
         F.lit(load_id).alias("load_id"),
     )
     entries.write.mode("append").parquet(ledger_path)
+    tagged.unpersist()
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.clock import RunClock
 from tollgate.functions.rules import BUILTIN_RULES
-from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, ERROR_MAP_TYPE, Validator
+from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, ERROR_MAP_TYPE
 from tollgate.plans.common import (
     AS_OF_CLOCK,
     BROKER_CSV,
