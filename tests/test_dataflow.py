@@ -114,3 +114,17 @@ def test_run_dataflows_stops_at_first_failure(spark, landed, scratch):
     assert [o.name for o in only] == ["c"]
     with pytest.raises(ConfigError):
         run_dataflows(spark, [good], CLOCK, name="zzz")
+
+
+def test_command_line_runs_a_config(spark, landed, scratch, capsys):
+    from tollgate.__main__ import main
+
+    config = f"{scratch}/pipeline.json"
+    with open(config, "w") as fh:
+        json.dump({"dataflows": [spec(landed, f"{scratch}/out1", name="one"),
+                                 spec(landed, f"{scratch}/out2", name="two")]}, fh)
+    assert main(["--config", config, "--dataflow", "two"], spark) == 0
+    out = capsys.readouterr().out
+    assert "two: succeeded (validation: 1 accepted, 3 rejected)" in out
+    assert not os.path.exists(f"{scratch}/out1") and os.path.exists(f"{scratch}/out2/ok")
+    assert main(["--config", config, "--dataflow", "three"], spark) == 1
