@@ -25,9 +25,9 @@ from tollgate.functions.numbers import as_number
 
 # The one timestamp text format the date rules accept.
 DATE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-# Shape of that format: four-digit year, two-digit month, day, hour, minute and
-# second, one space between date and time, nothing before or after.
-DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Shape of that format: four-digit year, month 01-12, day 01-31, hour 00-23,
+# minute and second 00-59, one space between date and time, nothing around.
+DATE_TIME_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Licence plate: 2-3 capital ASCII letters, a hyphen, 3 ASCII digits; one final
 # line feed is tolerated.
 PLATE_PATTERN = r"^[A-Z]{2,3}-[0-9]{3}\n?\z"
@@ -72,11 +72,12 @@ def _not_empty(c: Column) -> Column:
 
 def valid_date_time(c: Column) -> Column:
     """TRUE when text is exactly a real date and time in ``yyyy-MM-dd HH:mm:ss``;
-    never NULL."""
+    never NULL. The shape check settles every day up to the 28th; only days
+    29-31 need the calendar, which the date parser supplies."""
     return (
         c.isNotNull()
         & c.rlike(DATE_TIME_SHAPE)
-        & F.try_to_timestamp(c, F.lit(DATE_TIME_PATTERN)).isNotNull()
+        & ((F.substring(c, 9, 2) <= F.lit("28")) | F.try_to_timestamp(c, F.lit(DATE_TIME_PATTERN)).isNotNull())
     )
 
 
