@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tollgate.functions.clock import RunClock
 from tollgate.functions.rules import RuleRegistry
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, ERROR_MAP_TYPE, CheckList, Validator
-from tollgate.sources.tables import check_list, load_table
+from tollgate.sources.tables import check_list, declared_check_rows, load_table
 
 # Declared dataflows of the motor-policy intake.
 POLICY_INTAKE = "policy-intake"
@@ -35,7 +35,16 @@ POLICY_FIELDS = POLICY_RECORD_COLUMNS[:11]
 
 
 def specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "check_specs")
+    return load_table(spark, tables_dir, "check_specs", spread_input=False)
+
+
+def validator_with_rows(
+    spark: SparkSession, tables_dir: str, dataflow: str, clock: RunClock = AS_OF_CLOCK
+) -> tuple[Validator, list[tuple[int, str, str]]]:
+    """The validator of a declared dataflow and its (seq, field, rule) rows,
+    from one read of the check-list table."""
+    rows = declared_check_rows(specs(spark, tables_dir), dataflow)
+    return Validator(CheckList([(f, r) for _, f, r in rows]), clock.year), rows
 
 
 def validator_for(

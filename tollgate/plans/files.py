@@ -73,7 +73,7 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(broker_drops(spark, tables_dir).select("source_file"))
         .groupBy("source_file").agg(F.count(F.lit(1)).alias("actual_records"))
     )
-    manifest = load_table(spark, tables_dir, "landing_files").select(
+    manifest = load_table(spark, tables_dir, "landing_files", spread_input=False).select(
         "source_file", "file_format", "declared_records", F.lit(True).alias("_announced")
     )
     joined = manifest.join(actual, "source_file", "full_outer").withColumn(
@@ -91,7 +91,7 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed on a later calendar day than their business date."""
-    files = load_table(spark, tables_dir, "landing_files")
+    files = load_table(spark, tables_dir, "landing_files", spread_input=False)
     days = F.datediff(F.to_date("landed_at"), F.col("batch_date"))
     return files.filter(days >= 1).select(
         "file_id", "source_file", "batch_date", "landed_at", days.cast("int").alias("days_late")
@@ -142,7 +142,7 @@ def load_new_files(
     ledger_path = f"{target}/ledger"
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     files = (
-        load_table(spark, tables_dir, "landing_files")
+        load_table(spark, tables_dir, "landing_files", spread_input=False)
         .filter(
             (F.upper("file_format") == "JSON")
             & (F.col("landed_at") > F.lit(window_start))

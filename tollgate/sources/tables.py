@@ -19,8 +19,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread_input: bool = True) -> DataFrame:
+    """One table of the folder; record tables are spread over the task slots
+    (see :func:`spread`), small configuration tables are read as they are."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_input else df
 
 
 def spread(df: DataFrame) -> DataFrame:
