@@ -23,7 +23,7 @@ ROWS = [
     (1, "plain", 1.5, {"a.notNull": "Field 'a' failed rule 'notNull'"}),
     (2, 'has "quotes", commas', math.nan, None),
     (3, "line\nfeed", None, {}),
-    (4, "  leading", 2.0, {"b.x": "y", "c.z": "w"}),
+    (4, "  leading and trailing  ", 2.0, {"b.x": "y", "c.z": "w"}),
     (5, None, 3.0, None),
 ]
 
@@ -59,6 +59,7 @@ def test_csv_carries_map_as_json(spark, df, scratch):
     assert by_id["4"]["errors"] in ('{"b.x":"y","c.z":"w"}', '{"c.z":"w","b.x":"y"}')
     assert by_id["2"]["text"] == 'has "quotes", commas'
     assert by_id["3"]["text"] == "line\nfeed"
+    assert by_id["4"]["text"] == "  leading and trailing  "
 
 
 def test_save_modes(spark, df, scratch):

@@ -114,7 +114,9 @@ def _writer(df: DataFrame, spec: SinkSpec):
     if spec.fmt in ("JSON", "CSV"):
         opts = {**_TEXT_TIME_OPTIONS, **opts}
     if spec.fmt == "CSV":
-        opts = {"header": "true", **opts}
+        # A header by default, and values written as they are: Spark would
+        # otherwise trim leading and trailing white space on write.
+        opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **opts}
     return df.write.mode(spec.mode).options(**opts)
 
 
