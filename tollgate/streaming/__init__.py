@@ -1,0 +1 @@
+"""Structured Streaming jobs over the policy message log."""
