@@ -33,6 +33,7 @@ the checks run once; lost blocks are recomputed from the lineage.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -51,6 +52,8 @@ from tollgate.sources.tables import spread
 
 TRANSFORMATION_TYPES = ("validate_fields", "add_fields")
 
+log = logging.getLogger("tollgate.dataflow")
+
 
 def _required(obj: Mapping, key: str, what: str):
     value = obj.get(key)
@@ -216,6 +219,8 @@ class Dataflow:
             else:
                 row = validator.counts(df).first()
                 counts[step] = StepCounts(step, int(row["ok_rows"]), int(row["ko_rows"]))
+            log.info("Dataflow '%s', step '%s': %d accepted, %d rejected",
+                     self.name, step, counts[step].ok_rows, counts[step].ko_rows)
         return DataflowResult(self.name, data, counts)
 
 
@@ -259,5 +264,6 @@ def run_dataflows(
             outcomes.append(DataflowOutcome(label, "succeeded", flow.run()))
         except Exception as exc:
             failed = True
+            log.error("Dataflow '%s' failed: %s", label, exc)
             outcomes.append(DataflowOutcome(label, "failed", error=exc))
     return outcomes
