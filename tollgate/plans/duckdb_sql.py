@@ -247,3 +247,68 @@ FAILURES_PER_BROKER_AND_CHECK_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE f{i}) AS failures FROM {DROPS_FLAGGED} GROUP BY broker_code"
     for i, (c, r) in enumerate(INTAKE_CHECKS, 1)
 )
+
+ADD_FIELDS_SQL = """
+SELECT policy_number, plate_number, driver_age, vehicle_make, vehicle_year, price, coverage_type, variant,
+       deductible, policy_start_date, policy_end_date, DATE '2025-06-30' AS remarks, _corrupt_record,
+       source_file, file_modified_at, '2025-06-30 12:00:00' AS ingestion_dt, DATE '2025-06-30' AS ingestion_date
+FROM policy_records
+"""
+
+# 10:00 UTC shown in Europe/Belgrade (UTC+2 in summer).
+STAMP_TIME_SQL = "SELECT policy_number, source_file, '2025-06-30 12:00:00' AS ingestion_dt FROM policy_csv_drops"
+# 23:30 UTC on 30 June is already 1 July in Europe/Belgrade.
+STAMP_DATE_SQL = "SELECT policy_number, source_file, DATE '2025-07-01' AS ingestion_date FROM policy_csv_drops"
+
+LATEST_VERSION_SQL = f"""
+SELECT policy_number, plate_number, file_modified_at, source_file, policy_start_date, policy_end_date,
+       price, coverage_type, variant
+FROM {RECORDS_FLAGGED} WHERE NOT ko
+QUALIFY row_number() OVER (
+  PARTITION BY policy_number, plate_number
+  ORDER BY file_modified_at DESC NULLS LAST, source_file DESC NULLS LAST, policy_start_date DESC NULLS LAST,
+           policy_end_date DESC NULLS LAST, price DESC NULLS LAST, coverage_type DESC NULLS LAST,
+           variant DESC NULLS LAST) = 1
+"""
+
+HISTORY_VERSIONS_SQL = f"""
+SELECT policy_number, plate_number, source_file, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM (SELECT policy_number, plate_number, source_file, min(file_modified_at) AS valid_from
+      FROM {RECORDS_FLAGGED} WHERE NOT ko GROUP BY policy_number, plate_number, source_file)
+WINDOW w AS (PARTITION BY policy_number, plate_number ORDER BY valid_from, source_file)
+"""
+
+INCREMENTAL_FILES_SQL = f"""
+WITH files AS (
+  SELECT source_file, min(batch_date) AS batch_date FROM landing_files
+  WHERE upper(file_format) = 'JSON'
+    AND landed_at > TIMESTAMP '2025-01-01 00:00:00' AND landed_at <= TIMESTAMP '2026-01-01 00:00:00'
+  GROUP BY source_file),
+counts AS (
+  SELECT source_file, count(*) AS rows_read, count(*) FILTER (WHERE NOT ko) AS ok_rows,
+         count(*) FILTER (WHERE ko) AS ko_rows
+  FROM {RECORDS_FLAGGED} GROUP BY source_file)
+SELECT f.source_file, f.batch_date, coalesce(c.rows_read, 0) AS rows_read, coalesce(c.ok_rows, 0) AS ok_rows,
+       coalesce(c.ko_rows, 0) AS ko_rows
+FROM files f LEFT JOIN counts c ON f.source_file = c.source_file
+"""
+
+FIRST_DELIVERIES_SQL = """
+SELECT min(msg_offset) AS msg_offset, msg_key, msg_value, arg_min(msg_ts, msg_offset) AS msg_ts,
+       count(*) AS copies
+FROM policy_messages GROUP BY msg_key, msg_value
+"""
+
+_SUBMITTED = (
+    "CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' "
+    "AND json_type(msg_value, '$.submitted_at') = 'VARCHAR' "
+    "THEN json_extract_string(msg_value, '$.submitted_at') END"
+)
+LATE_ARRIVALS_SQL = f"""
+SELECT msg_offset, msg_key, sub AS submitted_at, msg_ts,
+       CAST(floor(epoch(msg_ts) - epoch(sub)) AS BIGINT) AS lag_seconds
+FROM (SELECT *, CASE WHEN {_VALID_TS.format(c='s')} THEN CAST(strptime(s, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS sub
+      FROM (SELECT *, {_SUBMITTED} AS s FROM policy_messages))
+WHERE sub IS NOT NULL AND msg_ts > sub + INTERVAL 3600 SECOND
+"""
