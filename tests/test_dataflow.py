@@ -128,3 +128,30 @@ def test_command_line_runs_a_config(spark, landed, scratch, capsys):
     assert "two: succeeded (validation: 1 accepted, 3 rejected)" in out
     assert not os.path.exists(f"{scratch}/out1") and os.path.exists(f"{scratch}/out2/ok")
     assert main(["--config", config, "--dataflow", "three"], spark) == 1
+
+
+def test_null_required_key_counts_as_missing(spark, landed, scratch):
+    with pytest.raises(ConfigError, match="name"):
+        Dataflow(spark, spec(landed, scratch, sources=[{"name": None, "path": landed}]), CLOCK)
+
+
+def test_formats_and_modes_are_case_insensitive(spark, landed, scratch):
+    s = spec(landed, scratch)
+    s["sinks"][0].update(format="json", saveMode="overwrite")
+    s["sinks"][1].update(format="Parquet", saveMode="ErrorIfExists")
+    Dataflow(spark, s, CLOCK).run()
+    assert os.path.isdir(f"{scratch}/ok") and os.path.isdir(f"{scratch}/ko")
+
+
+def test_empty_declaration_runs_nothing(spark):
+    assert run_dataflows(spark, [], CLOCK) == []
+    flow = Dataflow(spark, {"name": "empty"}, CLOCK)
+    assert flow.run().datasets == {}
+
+
+def test_explicit_source_schema_skips_inference(spark, landed, scratch):
+    s = spec(landed, scratch, sinks=[])
+    s["sources"][0]["schema"] = "policy_number string, plate_number string, driver_age bigint"
+    result = Dataflow(spark, s, CLOCK).run()
+    assert result.datasets["inputs"].columns == ["policy_number", "plate_number", "driver_age"]
+    assert (result.counts["validation"].ok_rows, result.counts["validation"].ko_rows) == (1, 3)
