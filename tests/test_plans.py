@@ -180,3 +180,15 @@ def test_reprocess_quarantine(spark, tables, routed_rows):
     assert len(out) == sum(not r["accepted"] for r in routed_rows)
     assert all((r["new_errors"] is None) == r["released"] for r in out)
     assert all(r["old_errors"] for r in out)
+
+
+def test_incremental_window_ignores_session_zone(spark, tables, scratch):
+    import datetime as dt
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
+    utc = {r["source_file"] for r in files.load_new_files(spark, tables, f"{scratch}/utc", start, end).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {r["source_file"] for r in files.load_new_files(spark, tables, f"{scratch}/ny", start, end).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc

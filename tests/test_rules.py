@@ -164,3 +164,18 @@ def test_unknown_rule_name(spark):
     df = spark.createDataFrame([("x",)], "v string")
     with pytest.raises(ValueError, match="validprice"):
         default_registry().verdict("validprice", "v", RuleContext(df.schema, RUN_YEAR))
+
+
+def test_date_rules_ignore_session_zone_gaps(spark):
+    # 02:30 on 31 March 2024 does not exist in Central European summer-time change
+    df = spark.createDataFrame([("2024-03-31 02:30:00", "2024-03-31 02:45:00")],
+                               "policy_start_date string, policy_end_date string")
+    reg = default_registry()
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Belgrade")
+    try:
+        ctx = RuleContext(df.schema, RUN_YEAR)
+        row = df.select(reg.verdict("validDateFormat", "policy_start_date", ctx).alias("a"),
+                        reg.verdict("startBeforeEnd", "policy_start_date", ctx).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["a"] is True and row["b"] is True

@@ -121,6 +121,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
+def _wall_time(t: dt.datetime):
+    """A zone-less timestamp literal: landing times are wall times, so the
+    window must not move with the session time zone."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def load_new_files(
     spark: SparkSession,
     tables_dir: str,
@@ -145,8 +151,8 @@ def load_new_files(
         load_table(spark, tables_dir, "landing_files", spread_input=False)
         .filter(
             (F.upper("file_format") == "JSON")
-            & (F.col("landed_at") > F.lit(window_start))
-            & (F.col("landed_at") <= F.lit(window_end))
+            & (F.col("landed_at") > _wall_time(window_start))
+            & (F.col("landed_at") <= _wall_time(window_end))
         )
         .groupBy("source_file").agg(F.min("batch_date").alias("batch_date"))
         .join(ledger.select("source_file"), "source_file", "left_anti")
