@@ -155,3 +155,24 @@ def test_explicit_source_schema_skips_inference(spark, landed, scratch):
     result = Dataflow(spark, s, CLOCK).run()
     assert result.datasets["inputs"].columns == ["policy_number", "plate_number", "driver_age"]
     assert (result.counts["validation"].ok_rows, result.counts["validation"].ko_rows) == (1, 3)
+
+
+def test_strict_step_and_user_field_function(spark, scratch):
+    from pyspark.sql import functions as F
+    # made-up rows: one start date that cannot be read
+    folder = f"{scratch}/dates"
+    os.makedirs(folder)
+    with open(f"{folder}/a.jsonl", "w") as fh:
+        fh.write(json.dumps({"policy_start_date": "15/03/1999 00:00:00", "policy_end_date": "2000-01-01 00:00:00"}) + "\n")
+    steps = [{"name": "v", "type": "validate_fields",
+              "params": {"input": "in", "unknown": "fail",
+                         "validations": [{"field": "policy_start_date", "validations": ["startBeforeEnd"]}]}},
+             {"name": "tagged", "type": "add_fields",
+              "params": {"input": "v_ko", "addFields": [{"name": "source_system", "function": "intake_system"}]}}]
+    s = {"name": "strict", "sources": [{"name": "in", "path": folder}], "transformations": steps}
+    flow = Dataflow(spark, s, CLOCK, field_functions={"intake_system": lambda clock: F.lit("broker-portal")})
+    result = flow.run()
+    assert (result.counts["v"].ok_rows, result.counts["v"].ko_rows) == (0, 1)
+    assert result.datasets["tagged"].first()["source_system"] == "broker-portal"
+    with pytest.raises(ConfigError):
+        Dataflow(spark, s, CLOCK)

@@ -17,8 +17,9 @@ A dataflow is a plain dict (for example loaded from a JSON file)::
      "sinks": [{"input": "stamped", "name": "ok", "paths": ["..."],
                 "format": "JSON", "saveMode": "OVERWRITE"}]}
 
-``validate_fields`` publishes ``<name>_ok`` and ``<name>_ko``; ``add_fields``
-publishes ``<name>``. A step or sink may consume any dataset published before
+``validate_fields`` publishes ``<name>_ok`` and ``<name>_ko`` (its params may
+set ``"unknown": "fail"`` for strict mode); ``add_fields`` publishes
+``<name>``. A step or sink may consume any dataset published before
 it, so one dataflow can validate in stages, enrich rejected rows or fan out.
 
 The whole declaration is checked before any source is read -- unknown rule
@@ -44,7 +45,7 @@ from pyspark.sql import functions as F
 from tollgate.errors import ConfigError
 from tollgate.functions.clock import RunClock
 from tollgate.functions.rules import RuleRegistry, default_registry
-from tollgate.operators.fields import FIELD_FUNCTIONS, add_fields, field_columns
+from tollgate.operators.fields import FIELD_FUNCTIONS, FieldFn, add_fields, field_columns
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
 from tollgate.sinks.writers import SinkSpec, write_sink
 from tollgate.sources.readers import normalize_format, read_source
@@ -94,6 +95,7 @@ class Dataflow:
         inputs: Mapping[str, DataFrame] | None = None,
         unknown: str = "pass",
         cache_fanout: bool = True,
+        field_functions: Mapping[str, FieldFn] | None = None,
     ):
         self.spark = spark
         self.spec = spec
@@ -102,6 +104,7 @@ class Dataflow:
         self.inputs = dict(inputs or {})
         self.unknown = unknown
         self.cache_fanout = cache_fanout
+        self.field_functions = {**FIELD_FUNCTIONS, **(field_functions or {})}
         self.name = _required(spec, "name", "Dataflow")
         self._check()
 
@@ -130,12 +133,15 @@ class Dataflow:
                 raise ConfigError(f"Transformation '{name}' reads unknown dataset '{source}'")
             if kind == "validate_fields":
                 checks = CheckList.from_config(params.get("validations") or [], self.registry)
-                self._steps.append((name, kind, source, checks))
+                unknown = params.get("unknown", self.unknown)
+                if unknown not in ("pass", "fail"):
+                    raise ConfigError(f"Transformation '{name}': unknown must be 'pass' or 'fail'")
+                self._steps.append((name, kind, source, (checks, unknown)))
                 names |= {f"{name}_ok", f"{name}_ko"}
                 steps_of[f"{name}_ok"] = steps_of[f"{name}_ko"] = steps_of[source] | {name}
             elif kind == "add_fields":
                 fields = params.get("addFields") or []
-                field_columns(fields, self.clock, FIELD_FUNCTIONS)
+                field_columns(fields, self.clock, self.field_functions)
                 self._steps.append((name, kind, source, fields))
                 names.add(name)
                 steps_of[name] = set(steps_of[source])
@@ -179,7 +185,8 @@ class Dataflow:
         for name, kind, source, arg in self._steps:
             df = data[source]
             if kind == "validate_fields":
-                validator = Validator(arg, self.clock.year, unknown=self.unknown)
+                checks, unknown = arg
+                validator = Validator(checks, self.clock.year, unknown=unknown)
                 routed = validator.route(df, ACCEPTED_COLUMN)
                 obs = Observation(f"{self.name}:{name}")
                 observed = routed.observe(
@@ -197,7 +204,7 @@ class Dataflow:
                     lineage[f"{name}{suffix}"] = lineage[source] | {name}
                 handles[name] = (obs, validator, df)
             else:
-                data[name] = add_fields(df, arg, self.clock)
+                data[name] = add_fields(df, arg, self.clock, self.field_functions)
                 lineage[name] = set(lineage[source])
         return data, lineage, handles
 
