@@ -126,3 +126,26 @@ def test_parse_keeps_malformed_visible(spark):
     for r, v in zip(rows[3:], values[3:]):
         assert r["_corrupt_record"] == v
         assert all(r[c] is None for c in r.asDict() if c != "_corrupt_record")
+
+
+def test_stream_jobs_with_no_rejected_or_late_messages(spark, scratch):
+    # made-up log: two valid submissions, delivered on time
+    value = json.dumps({"policy_number": "100000000001", "plate_number": "AB-123", "driver_age": 30,
+                        "vehicle_make": "Aldervane", "vehicle_year": 2018, "price": 500.0,
+                        "coverage_type": "MTPL", "variant": "Basic", "deductible": 200,
+                        "policy_start_date": "2024-01-01 00:00:00", "policy_end_date": "2025-01-01 00:00:00",
+                        "submitted_at": "2024-01-01 08:00:00"})
+    rows = [(0, 0, "100000000001", value, dt.datetime(2024, 1, 1, 8, 0, 5)),
+            (1, 1, "100000000002", value.replace("100000000001", "100000000002"), dt.datetime(2024, 1, 1, 8, 1))]
+    tables = f"{scratch}/tables"
+    spark.createDataFrame(rows, M.MESSAGE_SCHEMA).write.parquet(f"{tables}/policy_messages.parquet")
+    specs = [(i + 1, "policy-stream", f, r, i + 1) for i, (f, r) in enumerate(
+        [("policy_number", "notNull"), ("plate_number", "validPlate"), ("driver_age", "minAge18")])]
+    spark.createDataFrame(specs, "spec_id long, dataflow string, field string, rule string, seq int") \
+        .write.parquet(f"{tables}/check_specs.parquet")
+    out = M.policy_stream_ingestion(spark, tables).collect()
+    assert sorted(r["msg_offset"] for r in out) == [0, 1] and all(r["accepted"] for r in out)
+    assert M.stream_late_arrivals(spark, tables).count() == 0
+    assert M.stream_dead_letter(spark, tables).count() == 0
+    assert {r["copies"] for r in M.stream_dedup_submissions(spark, tables).collect()} == {1}
+    assert M.stream_hourly_intake_counts(spark, tables).collect()[0]["ok_messages"] == 2

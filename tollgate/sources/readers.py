@@ -66,3 +66,16 @@ def missing_delta_connector(exc: Exception) -> bool:
     """Whether ``exc`` says Spark found no data source named ``delta``."""
     text = str(exc)
     return "DATA_SOURCE_NOT_FOUND" in text or "delta.DefaultSource" in text
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files under ``path`` with ``schema``; an empty table when the
+    folder was never written (for example, no micro-batch produced a row)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

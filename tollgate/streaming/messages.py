@@ -24,7 +24,8 @@ from tollgate.functions.rules import DATE_TIME_PATTERN, valid_date_time
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, Validator
 from tollgate.plans.common import AS_OF_CLOCK, POLICY_STREAM, validator_for
 from tollgate.sources.messages import POLICY_MESSAGE_SCHEMA, parse_json_column, parse_messages
-from tollgate.sources.tables import load_table
+from tollgate.sources.readers import read_parquet_or_empty
+from tollgate.sources.tables import load_table, table_path
 from tollgate.workspace import job_folder
 
 MESSAGE_SCHEMA = T.StructType(
@@ -39,17 +40,22 @@ MESSAGE_SCHEMA = T.StructType(
 POLICY_COLUMNS = [f.name for f in POLICY_MESSAGE_SCHEMA.fields]
 
 
-def read_message_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """The message log under ``folder`` (Parquet files, optionally filtered by
-    ``glob``) as a stream with a fixed schema."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+def exact_glob(path: str) -> str:
+    """``path`` as a glob matching exactly that name. The file stream source
+    only accepts folders unless given a glob, so this lets one stream read a
+    log stored as a single file as well as a folder of files."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_message_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The message log at ``path`` (a Parquet file or a folder of them) as a
+    stream with a fixed schema."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(exact_glob(path))
 
 
 def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_stream(spark, tables_dir, "policy_messages.parquet")
+    return read_message_stream(spark, table_path(tables_dir, "policy_messages"))
 
 
 def with_policy(df: DataFrame) -> DataFrame:
@@ -132,15 +138,18 @@ def policy_stream_ingestion(spark: SparkSession, tables_dir: str, clock: RunCloc
         .start()
     )
     _await(q)
-    return read_routed_sinks(spark, out, cols)
+    return read_routed_sinks(spark, out, routed_stream.schema, cols)
 
 
-def read_routed_sinks(spark: SparkSession, out: str, cols: list[str]) -> DataFrame:
+def read_routed_sinks(spark: SparkSession, out: str, schema: T.StructType, cols: list[str]) -> DataFrame:
     """Accepted and dead-letter outputs of :func:`policy_stream_ingestion` as
     one table with ``accepted`` and the error map."""
-    ok = spark.read.parquet(f"{out}/accepted")
-    ko = spark.read.parquet(f"{out}/dead_letter")
-    errors_type = ko.schema[ERROR_COLUMN].dataType
+    batch = T.StructField("batch_id", T.LongType())
+    ok_schema = T.StructType([*[schema[c] for c in cols], batch])
+    ko_schema = T.StructType([*[schema[c] for c in cols], schema[ERROR_COLUMN], batch])
+    ok = read_parquet_or_empty(spark, f"{out}/accepted", ok_schema)
+    ko = read_parquet_or_empty(spark, f"{out}/dead_letter", ko_schema)
+    errors_type = schema[ERROR_COLUMN].dataType
     return ok.select(*cols, F.lit(True).alias(ACCEPTED_COLUMN), F.lit(None).cast(errors_type).alias(ERROR_COLUMN)) \
         .unionByName(ko.select(*cols, F.lit(False).alias(ACCEPTED_COLUMN), ERROR_COLUMN))
 
@@ -200,9 +209,10 @@ def _run_update_query(df: DataFrame, path: str, checkpoint: str) -> None:
     _await(q)
 
 
-def latest_changes(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current result of an update-mode query: the last change of each key."""
-    changes = spark.read.parquet(path)
+def latest_changes(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Current result of an update-mode query with output ``schema``: the last
+    change of each key."""
+    changes = read_parquet_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     last = F.max_by(F.struct(*values), F.col("batch_id"))
     return changes.groupBy(*keys).agg(last.alias("_v")).select(*keys, "_v.*")
@@ -227,7 +237,7 @@ def stream_hourly_intake_counts(spark: SparkSession, tables_dir: str, clock: Run
         .select(F.col("w.start").alias("window_start"), "messages", "ok_messages", "ko_messages")
     )
     _run_update_query(hourly, f"{out}/changes", f"{out}/_checkpoints")
-    return latest_changes(spark, f"{out}/changes", ["window_start"])
+    return latest_changes(spark, f"{out}/changes", ["window_start"], hourly.schema)
 
 
 # -- first delivery of each submission ------------------------------------------------
@@ -295,6 +305,6 @@ def stream_dedup_submissions(spark: SparkSession, tables_dir: str, horizon_secon
                                 GroupStateTimeout.EventTimeTimeout)
     )
     _run_update_query(firsts, f"{out}/changes", f"{out}/_checkpoints")
-    latest = latest_changes(spark, f"{out}/changes", ["msg_key", "msg_value"])
+    latest = latest_changes(spark, f"{out}/changes", ["msg_key", "msg_value"], _DEDUP_OUT)
     return latest.select("msg_offset", "msg_key", "msg_value", "msg_ts", "copies")
 
