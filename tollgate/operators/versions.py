@@ -37,26 +37,29 @@ def merge_history(
     A key delivered in very many files would put its whole history into one
     window task, so each key's versions are split into calendar-day buckets:
     the next version inside a bucket comes from a window over that bucket,
-    and the last version of a bucket takes the first start of the key's next
-    bucket, found by a second window over one row per (key, day).
+    and the last version of a bucket takes the next start among the first
+    and last versions of each bucket of the key -- at most two rows per key
+    and day, whatever the number of deliveries.
     """
     cols = [*keys, version, valid_from]
     rows = batch.select(*cols)
     if current is not None:
         rows = current.select(*cols).unionByName(rows)
+    order = [F.col(valid_from), F.col(version)]
+    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     versions = (
         rows.groupBy(*keys, version)
         .agg(F.min(valid_from).alias(valid_from))
         .withColumn("_day", F.to_date(valid_from))
+        .withColumn("_next", F.lead(valid_from).over(in_day))
+        .withColumn("_first", F.row_number().over(in_day) == 1)
     )
-    in_day = Window.partitionBy(*keys, "_day").orderBy(F.col(valid_from), F.col(version))
-    with_next = versions.withColumn("_next", F.lead(valid_from).over(in_day))
-    day_starts = versions.groupBy(*keys, "_day").agg(F.min(valid_from).alias("_first"))
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    next_day = day_starts.select(*keys, "_day", F.lead("_first").over(by_day).alias("_next_day"))
-    a, b = with_next.alias("a"), next_day.alias("b")
-    on = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys] + [F.col("a._day") == F.col("b._day")]
-    nxt = F.coalesce(F.col("a._next"), F.col("b._next_day"))
-    return a.join(b, on, "left").select(
-        *[F.col(f"a.{c}").alias(c) for c in cols], nxt.alias("valid_to"), nxt.isNull().alias("is_current")
+    inner = versions.filter(F.col("_next").isNotNull()).select(*cols, F.col("_next").alias("valid_to"))
+    edges = versions.filter(F.col("_first") | F.col("_next").isNull())
+    across = Window.partitionBy(*keys).orderBy(*order)
+    last = (
+        edges.withColumn("valid_to", F.lead(valid_from).over(across))
+        .filter(F.col("_next").isNull())
+        .select(*cols, "valid_to")
     )
+    return inner.unionByName(last).withColumn("is_current", F.col("valid_to").isNull())
