@@ -10,7 +10,7 @@ from tollgate.functions.rules import RuleContext, default_registry
 
 RUN_YEAR = 2025
 
-# (rule, column type, value, expected verdict); None = unknown.
+# (rule, column type, value, expected verdict); None = unknown. Values are made up.
 CASES = [
     ("notNull", "string", "", True),
     ("notNull", "string", None, False),

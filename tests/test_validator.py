@@ -7,6 +7,7 @@ from tollgate import CheckList, Validator
 from tollgate.functions.rules import default_registry
 
 SCHEMA = "policy_number string, driver_age bigint, plate_number string"
+# made-up policy rows
 ROWS = [
     ("100000000001", 30, "AB-123"),   # valid
     ("", 30, "AB-123"),               # empty policy number

@@ -39,7 +39,8 @@ def load_dataflows(path: str) -> list[dict]:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parse_args(argv)
-    session = spark or SparkSession.builder.appName("tollgate").getOrCreate()
+    # A batch command needs no web UI; keep it off so the run opens no port.
+    session = spark or SparkSession.builder.appName("tollgate").config("spark.ui.enabled", "false").getOrCreate()
     try:
         outcomes = run_dataflows(session, load_dataflows(args.config), RunClock.now(session), name=args.dataflow)
     except ConfigError as exc:
