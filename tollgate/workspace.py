@@ -7,6 +7,7 @@ folder: an executor lost mid-job must be able to resume from the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,19 @@ from tollgate.errors import ConfigError
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session has none."""
+    """The session's checkpoint folder.
+
+    When the session names none, a single-machine (``local``) session gets a
+    folder of its own; any other session must name a shared folder, since a
+    machine-local folder would vanish with the machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ConfigError("Set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ConfigError("Set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="tollgate-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
