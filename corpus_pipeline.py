@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import decontamination, line_dedup, mixing, quality, simhash
 from tollgate.llm.common import table
 from tollgate.llm.queries import LANGUAGE_MIX
-from tollgate.workspace import job_folder
+from tollgate.workspace import run_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; each one's result is written and read again."""
-    folder = job_folder(spark, "corpus_pipeline")
+    folder = run_folder(spark, "corpus_pipeline")
     docs = table(spark, tables_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{i}")

@@ -108,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
     sample = labelled_sample(docs, labels, "quality", rows)
     found = sample.mapInPandas(read, "label int, x array<double>").toPandas()
-    x = np.array(found["x"].tolist()).reshape(len(found), -1)
+    x = np.array(found["x"].tolist()).reshape(-1, len(statistics("")))
     return Discriminant.fit(x, found["label"].to_numpy())
 
 

@@ -115,9 +115,11 @@ def isotonic(margin: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Increasing probabilities at increasing margins: neighbours out of order are
     pooled, and each pool gives the points where it begins and ends."""
     pools: list[tuple[float, float, float, float]] = []  # mean label, rows, first and last margin
-    for m, label in sorted(zip(margin, y, strict=True)):
-        pools.append((label, 1.0, m, m))
-        while len(pools) > 1 and (pools[-2][0] >= pools[-1][0] or pools[-2][3] == pools[-1][2]):
+    steps, at = np.unique(margin, return_inverse=True)
+    rows = np.bincount(at)
+    for m, label, n in zip(steps, np.bincount(at, y) / rows, rows, strict=True):
+        pools.append((label, n, m, m))
+        while len(pools) > 1 and pools[-2][0] >= pools[-1][0]:
             b, a = pools.pop(), pools.pop()
             n = a[1] + b[1]
             pools.append(((a[0] * a[1] + b[0] * b[1]) / n, n, a[2], b[3]))
