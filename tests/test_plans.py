@@ -119,8 +119,8 @@ def test_incremental_load_skips_loaded_files(spark, tables, routed_rows, scratch
     manifest = spark.read.parquet(f"{tables}/landing_files.parquet").collect()
     window = {m["source_file"] for m in manifest
               if m["file_format"].upper() == "JSON" and start < m["landed_at"] <= end}
-    assert {r["source_file"] for r in first} == window
     per_file = Counter(r["source_file"] for r in routed_rows if r["source_file"] in window)
+    assert {r["source_file"] for r in first} == set(per_file)
     ok_file = Counter(r["source_file"] for r in routed_rows if r["source_file"] in window and r["accepted"])
     for r in first:
         assert r["rows_read"] == per_file[r["source_file"]]
@@ -144,12 +144,31 @@ def test_custom_rule_brute_force(spark, tables):
         assert set(got[v]["validation_errors"]) == want
 
 
-def test_strict_mode_only_rejects_more(spark, tables):
-    strict = {r["accepted"] for r in validation.strict_unknown_validation(spark, tables).collect()}
-    assert strict <= {True, False}
-    lenient = ingestion.broker_csv_ingestion(spark, tables)
-    s = validation.strict_unknown_validation(spark, tables)
-    assert s.filter("accepted").count() <= lenient.filter("accepted").count()
+def test_strict_mode_rejects_what_cannot_be_decided(spark, tables):
+    strict = validation.strict_unknown_validation(spark, tables).filter("accepted").count()
+    lenient = ingestion.broker_csv_ingestion(spark, tables).filter("accepted")
+    text = "rtrim(ltrim(coalesce({}, '')))"
+    undecided = " OR ".join(f"NOT {text.format(c)} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' AND {text.format(c)} != 'NaN'"
+                            for c in ("driver_age", "vehicle_year", "price"))
+    assert strict < lenient.count()
+    assert lenient.count() - strict >= lenient.filter(undecided).count() > 0
+
+
+def test_validation_outputs_match_the_routed_rows(spark, tables, routed_rows):
+    def key(r):
+        return (r["policy_number"], r["plate_number"], r["vehicle_make"])
+
+    errors = Counter((key(r), frozenset(r["validation_errors"] or {})) for r in routed_rows)
+    every = validation.validate_errors(spark, tables).collect()
+    assert Counter((key(r), frozenset(r["validation_errors"] or {})) for r in every) == errors
+    rejected = Counter({k: n for k, n in errors.items() if k[1]})
+    assert Counter((key(r), frozenset(r["validation_errors"])) for r in validation.validate_ko(spark, tables).collect()) == rejected
+    stamped = ingestion.rejected_rows_stamped(spark, tables).collect()
+    assert Counter((key(r), frozenset(r["validation_errors"])) for r in stamped) == rejected
+    assert {r["ingestion_dt"] for r in stamped} == {common.AS_OF}
+    unchecked = validation.validate_no_rules(spark, tables).collect()
+    assert len(unchecked) == common.broker_drops(spark, tables).count()
+    assert all(r["accepted"] and not r["validation_errors"] for r in unchecked)
 
 
 def test_all_dataflows_stop_at_first_failure(spark, tables):

@@ -1,15 +1,6 @@
-"""Loading input tables and spreading under-partitioned inputs."""
+"""Check lists declared as a table."""
 
-from tollgate.sources.tables import as_validations, declared_checks, spread
-
-
-def test_spread_only_when_fewer_partitions_than_slots(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(100).repartition(slots * 2)
-    assert spread(wide) is wide
-    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
+from tollgate.sources.tables import as_validations, declared_checks
 
 
 def test_declared_checks_in_seq_order_with_repeats(spark):

@@ -29,8 +29,6 @@ ACCEPTED_COLUMN = "accepted"
 ERROR_MAP_TYPE = T.MapType(T.StringType(), T.StringType())
 # Bits per failure mask column; a long holds 62 flags without touching the sign.
 MASK_WIDTH = 62
-# A check list is configuration; anything larger than this is a mistake.
-MAX_CHECKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -67,8 +65,6 @@ class CheckList(Sequence):
                 )
             seen.setdefault(check, None)
         self.checks: tuple[Check, ...] = tuple(seen)
-        if len(self.checks) > MAX_CHECKS:
-            raise ConfigError(f"{len(self.checks)} checks exceed the limit of {MAX_CHECKS}")
 
     @classmethod
     def from_config(cls, validations: Iterable[dict], registry: RuleRegistry | None = None) -> CheckList:
@@ -116,10 +112,12 @@ class Validator:
     # -- per-check columns -------------------------------------------------
 
     def _context(self, df: DataFrame) -> RuleContext:
-        top = {f.name for f in df.schema.fields}
+        # Names match as Spark resolves them: in any case, unless the session says otherwise.
+        exact = df.sparkSession.conf.get("spark.sql.caseSensitive", "false") == "true"
+        top = {f.name if exact else f.name.lower() for f in df.schema.fields}
         for field in self.checks.fields:
-            if "." not in field and field not in top:
-                raise ConfigError(f"Checked column '{field}' is not in the input ({sorted(top)})")
+            if "." not in field and (field if exact else field.lower()) not in top:
+                raise ConfigError(f"Checked column '{field}' is not in the input ({sorted(df.columns)})")
         return RuleContext(df.schema, self.run_year, self.end_field)
 
     def verdicts(self, df: DataFrame) -> list[tuple[Check, Column, bool]]:

@@ -19,8 +19,8 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str
     ``order`` (compared left to right, NULLs lowest). A newer delivery
     replaces the stored row; an older or repeated one changes nothing."""
     rows = batch if current is None else current.unionByName(batch)
-    values = [c for c in rows.columns if c not in keys]
-    best = F.max_by(F.struct(*values), F.struct(*order))
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*order, *rest))
     return rows.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*")
 
 

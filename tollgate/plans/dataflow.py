@@ -27,9 +27,8 @@ or field-function names, unknown inputs, bad formats or save modes, and
 overwrites of the dataflow's own sources all fail first. Building the
 transformations is lazy; the sinks are the only actions, and each validation
 step's accepted/rejected counts are observed during those writes instead of
-costing extra passes over the input. When several writes read through one
-validation step, its routed rows are persisted (memory, spilling to disk) so
-the checks run once; lost blocks are recomputed from the lineage.
+costing extra passes over the input. Each write scans the input with its own
+filter, which reaches the scan where nothing is observed; no input is cached.
 """
 
 from __future__ import annotations
@@ -38,7 +37,6 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +47,6 @@ from tollgate.operators.fields import FIELD_FUNCTIONS, FieldFn, add_fields, fiel
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
 from tollgate.sinks.writers import SinkSpec, write_sink
 from tollgate.sources.readers import normalize_format, read_source
-from tollgate.sources.tables import spread
 
 TRANSFORMATION_TYPES = ("validate_fields", "add_fields")
 
@@ -94,7 +91,6 @@ class Dataflow:
         registry: RuleRegistry | None = None,
         inputs: Mapping[str, DataFrame] | None = None,
         unknown: str = "pass",
-        cache_fanout: bool = True,
         field_functions: Mapping[str, FieldFn] | None = None,
     ):
         self.spark = spark
@@ -103,7 +99,6 @@ class Dataflow:
         self.registry = registry or default_registry()
         self.inputs = dict(inputs or {})
         self.unknown = unknown
-        self.cache_fanout = cache_fanout
         self.field_functions = {**FIELD_FUNCTIONS, **(field_functions or {})}
         self.name = _required(spec, "name", "Dataflow")
         self._check()
@@ -138,7 +133,8 @@ class Dataflow:
                     raise ConfigError(f"Transformation '{name}': unknown must be 'pass' or 'fail'")
                 self._steps.append((name, kind, source, (checks, unknown)))
                 names |= {f"{name}_ok", f"{name}_ko"}
-                steps_of[f"{name}_ok"] = steps_of[f"{name}_ko"] = steps_of[source] | {name}
+                for side in (f"{name}_ok", f"{name}_ko"):
+                    steps_of[side] = steps_of[source] | {side}
             elif kind == "add_fields":
                 fields = params.get("addFields") or []
                 field_columns(fields, self.clock, self.field_functions)
@@ -164,11 +160,8 @@ class Dataflow:
                 protected=self._source_paths,
             )
             self._sinks.append((label, source, spec))
-        # How many sink writes read through each validation step.
-        self._fanout = {step[0]: 0 for step in self._steps}
-        for _label, source, spec in self._sinks:
-            for step in steps_of[source]:
-                self._fanout[step] += len(spec.paths)
+        # The outcomes (``<step>_ok`` or ``<step>_ko``) that some sink reads through.
+        self._read = set().union(*(steps_of[source] for _label, source, _spec in self._sinks))
 
     # -- running ---------------------------------------------------------------
 
@@ -177,9 +170,8 @@ class Dataflow:
         steps each dataset descends from, and per-step count handles."""
         data: dict[str, DataFrame] = dict(self.inputs)
         lineage: dict[str, set[str]] = {n: set() for n in data}
-        self._cached: list[DataFrame] = []
         for name, path, fmt, options, schema in self._sources:
-            data[name] = spread(read_source(self.spark, path, fmt, options, schema))
+            data[name] = read_source(self.spark, path, fmt, options, schema)
             lineage[name] = set()
         handles: dict[str, tuple] = {}
         for name, kind, source, arg in self._steps:
@@ -192,16 +184,14 @@ class Dataflow:
                 observed = routed.observe(
                     obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(ACCEPTED_COLUMN)).alias("ok")
                 )
-                if self.cache_fanout and self._fanout.get(name, 0) >= 2:
-                    # Several writes read this step: run the checks once and
-                    # keep the routed rows (spilling to disk) for the rest.
-                    observed = observed.persist(StorageLevel.MEMORY_AND_DISK)
-                    self._cached.append(observed)
                 keep = [c for c in df.columns if c != ERROR_COLUMN]
-                data[f"{name}_ok"] = observed.filter(F.col(ACCEPTED_COLUMN)).select(*keep)
-                data[f"{name}_ko"] = observed.filter(~F.col(ACCEPTED_COLUMN)).select(*keep, ERROR_COLUMN)
+                # Observing sees every row, so it keeps a filter from the scan: one side is enough.
+                counted = "_ko" if f"{name}_ok" not in self._read else "_ok"
+                ok, ko = (observed, routed) if counted == "_ok" else (routed, observed)
+                data[f"{name}_ok"] = ok.filter(F.col(ACCEPTED_COLUMN)).select(*keep)
+                data[f"{name}_ko"] = ko.filter(~F.col(ACCEPTED_COLUMN)).select(*keep, ERROR_COLUMN)
                 for suffix in ("_ok", "_ko"):
-                    lineage[f"{name}{suffix}"] = lineage[source] | {name}
+                    lineage[f"{name}{suffix}"] = lineage[source] | ({name} if suffix == counted else set())
                 handles[name] = (obs, validator, df)
             else:
                 data[name] = add_fields(df, arg, self.clock, self.field_functions)
@@ -211,13 +201,9 @@ class Dataflow:
     def run(self) -> DataflowResult:
         data, lineage, handles = self.build()
         observed: set[str] = set()
-        try:
-            for _label, source, spec in self._sinks:
-                write_sink(data[source], spec)
-                observed |= lineage[source]
-        finally:
-            for df in self._cached:
-                df.unpersist()
+        for _label, source, spec in self._sinks:
+            write_sink(data[source], spec)
+            observed |= lineage[source]
         counts = {}
         for step, (obs, validator, df) in handles.items():
             if step in observed:

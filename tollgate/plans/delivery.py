@@ -46,7 +46,7 @@ def write_json_rejects(spark: SparkSession, tables_dir: str, clock: RunClock = A
     """Rejected records as JSON Lines (NULL fields left out, the error map as
     an object), read back with the declared schema."""
     _, ko = split_records(spark, tables_dir, clock)
-    path = f"{job_folder(spark, 'write_json_rejects')}/discard"
+    path = f"{job_folder(spark, 'write_json_rejects', tables_dir)}/discard"
     write(ko, path, "JSON")
     return read_source(spark, path, "JSON", _READ_BACK_JSON, ko.schema)
 
@@ -55,7 +55,7 @@ def write_csv_rejects(spark: SparkSession, tables_dir: str, clock: RunClock = AS
     """Rejected broker rows as CSV with a header; the error map travels as
     JSON text."""
     _, ko = split_drops(spark, tables_dir, clock)
-    path = f"{job_folder(spark, 'write_csv_rejects')}/discard"
+    path = f"{job_folder(spark, 'write_csv_rejects', tables_dir)}/discard"
     write(ko, path, "CSV")
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in ko.schema.fields])
     return read_source(spark, path, "CSV", {"multiLine": "true"}, text)
@@ -64,7 +64,7 @@ def write_csv_rejects(spark: SparkSession, tables_dir: str, clock: RunClock = AS
 def write_parquet_accepted(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """Accepted records with their stamp as Parquet, read back."""
     ok, _ = split_records(spark, tables_dir, clock)
-    path = f"{job_folder(spark, 'write_parquet_accepted')}/accepted"
+    path = f"{job_folder(spark, 'write_parquet_accepted', tables_dir)}/accepted"
     write(ok, path, "PARQUET")
     return read_source(spark, path, "PARQUET")
 
@@ -73,7 +73,7 @@ def write_delta_accepted(spark: SparkSession, tables_dir: str, clock: RunClock =
     """Accepted records as a Delta table by path. Without the Delta connector
     this raises before any file is written; it never falls back to Parquet."""
     ok, _ = split_records(spark, tables_dir, clock)
-    path = f"{job_folder(spark, 'write_delta_accepted')}/accepted"
+    path = f"{job_folder(spark, 'write_delta_accepted', tables_dir)}/accepted"
     write(ok, path, "DELTA")
     return read_source(spark, path, "DELTA")
 
@@ -84,7 +84,7 @@ def write_save_modes(spark: SparkSession, tables_dir: str, clock: RunClock = AS_
     ok, ko = split_records(spark, tables_dir, clock)
     schema = output_schema(policy_records(spark, tables_dir).schema, accepted=False, errors=False, stamp=True)
     rejected = ko.drop(ERROR_COLUMN).withColumn(INGESTION_COLUMN, F.lit(None).cast("string"))
-    path = f"{job_folder(spark, 'write_save_modes')}/out"
+    path = f"{job_folder(spark, 'write_save_modes', tables_dir)}/out"
     write(rejected, path, "PARQUET", "Overwrite")
     write(ok, path, "PARQUET", "OVERWRITE")
     write(ok, path, "PARQUET", "append")
@@ -103,7 +103,7 @@ def write_multi_path(spark: SparkSession, tables_dir: str, clock: RunClock = AS_
     """One dataset to two folders, each a full copy; the upstream plan runs
     once. Overwriting a folder the job reads from is refused."""
     ok, _ = split_drops(spark, tables_dir, clock)
-    out = job_folder(spark, "write_multi_path")
+    out = job_folder(spark, "write_multi_path", tables_dir)
     paths = [f"{out}/copy1", f"{out}/copy2"]
     write(ok, paths, "PARQUET", protected=[table_path(tables_dir, "policy_csv_drops")])
     return read_source(spark, paths[0], "PARQUET").withColumn("copy_no", F.lit(1)).unionByName(
@@ -114,7 +114,7 @@ def write_multi_path(spark: SparkSession, tables_dir: str, clock: RunClock = AS_
 def write_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writer options passed through: gzip JSON Lines and '|'-separated CSV."""
     df = broker_drops(spark, tables_dir)
-    out = job_folder(spark, "write_options")
+    out = job_folder(spark, "write_options", tables_dir)
     write(df, f"{out}/json", "JSON", options={"compression": "gzip"})
     write(df, f"{out}/csv", "CSV", options={"sep": "|", "header": True})
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in df.schema.fields])
@@ -127,7 +127,7 @@ def write_single_file(spark: SparkSession, tables_dir: str, clock: RunClock = AS
     """Rejected records as exactly one JSON Lines file; the checks still run
     in parallel, only the final write is one task."""
     _, ko = split_records(spark, tables_dir, clock)
-    path = f"{job_folder(spark, 'write_single_file')}/discard"
+    path = f"{job_folder(spark, 'write_single_file', tables_dir)}/discard"
     write(ko, path, "JSON", single_file=True)
     return read_source(spark, path, "JSON", _READ_BACK_JSON, ko.schema)
 

@@ -25,7 +25,7 @@ def approx_distinct_policies_by_day(spark: SparkSession, tables_dir: str) -> Dat
     each) instead of every record; the sketches of a date are then merged.
     """
     per_file = policy_records(spark, tables_dir).groupBy("source_file").agg(
-        F.hll_sketch_agg("policy_number", SKETCH_LG_K).alias("sketch")
+        F.hll_sketch_agg(F.concat(F.lit("v"), "policy_number"), SKETCH_LG_K).alias("sketch")
     )
     return (
         per_file.join(manifest_dates(spark, tables_dir), "source_file", "left")
@@ -40,12 +40,12 @@ def approx_price_quantiles_by_coverage(
 ) -> DataFrame:
     """Median, 90th and 99th percentile premium per coverage type of accepted
     records, NaN premiums left out."""
-    q = F.percentile_approx("price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    price = F.when(~F.isnan("price"), F.col("price"))
+    q = F.percentile_approx(price, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         accepted_records(spark, tables_dir, clock)
-        .filter(~F.isnan("price"))
         .groupBy("coverage_type")
-        .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
+        .agg(F.count(price).alias("rows"), q.alias("q"))
         .select("coverage_type", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
     )

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +40,11 @@ def duplicate_groups(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy lines delivered more than once, with their number of copies."""
-    groups = duplicate_groups(policy_records(spark, tables_dir), POLICY_RECORD_COLUMNS)
+    # Only rows whose hash repeats are compared in full; the rest, nearly all, move 8 bytes each.
+    rows = policy_records(spark, tables_dir).select(*POLICY_RECORD_COLUMNS)
+    rows = rows.withColumn("_hash", F.xxhash64(*POLICY_RECORD_COLUMNS))
+    repeated = rows.groupBy("_hash").agg(F.count("*").alias("n")).filter("n > 1").select("_hash")
+    groups = duplicate_groups(rows.join(repeated, "_hash", "left_semi"), POLICY_RECORD_COLUMNS)
     return groups.filter(F.col("copies") >= 2).select(
         "source_file", "policy_number", "plate_number", "policy_start_date", "copies"
     )
@@ -54,7 +57,7 @@ def deduplicated_ingestion(spark: SparkSession, tables_dir: str, clock: RunClock
     for both outputs."""
     distinct = policy_records(spark, tables_dir).select(*POLICY_RECORD_COLUMNS).distinct()
     checks = declared_checks(specs(spark, tables_dir), POLICY_INTAKE)
-    out = job_folder(spark, "deduplicated_ingestion")
+    out = job_folder(spark, "deduplicated_ingestion", tables_dir)
     spec = ingestion_spec(POLICY_INTAKE, {"name": "policy_inputs"}, checks,
                           f"{out}/accepted", f"{out}/discard", "PARQUET")
     spec["sources"] = []
@@ -73,8 +76,12 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(broker_drops(spark, tables_dir).select("source_file"))
         .groupBy("source_file").agg(F.count(F.lit(1)).alias("actual_records"))
     )
-    manifest = load_table(spark, tables_dir, "landing_files", spread_input=False).select(
-        "source_file", "file_format", "declared_records", F.lit(True).alias("_announced")
+    # A path announced more than once counts once, by its first announcement.
+    manifest = (
+        load_table(spark, tables_dir, "landing_files")
+        .groupBy("source_file")
+        .agg(F.min(F.struct("file_id", "file_format", "declared_records")).alias("m"))
+        .select("source_file", "m.file_format", "m.declared_records", F.lit(True).alias("_announced"))
     )
     joined = manifest.join(actual, "source_file", "full_outer").withColumn(
         "actual_records", F.coalesce("actual_records", F.lit(0)).cast("long")
@@ -91,7 +98,7 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed on a later calendar day than their business date."""
-    files = load_table(spark, tables_dir, "landing_files", spread_input=False)
+    files = load_table(spark, tables_dir, "landing_files")
     days = F.datediff(F.to_date("landed_at"), F.col("batch_date"))
     return files.filter(days >= 1).select(
         "file_id", "source_file", "batch_date", "landed_at", days.cast("int").alias("days_late")
@@ -127,6 +134,19 @@ def _wall_time(t: dt.datetime):
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def landed_between(spark: SparkSession, tables_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """(source_file, batch_date) of the JSON files that landed in (``start``, ``end``]."""
+    return (
+        load_table(spark, tables_dir, "landing_files")
+        .filter(
+            (F.upper("file_format") == "JSON")
+            & (F.col("landed_at") > _wall_time(start))
+            & (F.col("landed_at") <= _wall_time(end))
+        )
+        .groupBy("source_file").agg(F.min("batch_date").alias("batch_date"))
+    )
+
+
 def load_new_files(
     spark: SparkSession,
     tables_dir: str,
@@ -142,26 +162,20 @@ def load_new_files(
     fresh ``load_id`` partition; the ledger row of each file is appended only
     after both writes committed. Readers see only loads recorded in the
     ledger, so a load that died half-way is invisible and its files are
-    simply loaded again on the next run -- nothing is lost or doubled.
-    Returns the ledger.
+    simply loaded again on the next run -- nothing is lost or doubled. An
+    announced file without records is not recorded, so records that arrive
+    later are still read. Returns the ledger.
     """
     ledger_path = f"{target}/ledger"
     ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
     files = (
-        load_table(spark, tables_dir, "landing_files", spread_input=False)
-        .filter(
-            (F.upper("file_format") == "JSON")
-            & (F.col("landed_at") > _wall_time(window_start))
-            & (F.col("landed_at") <= _wall_time(window_end))
-        )
-        .groupBy("source_file").agg(F.min("batch_date").alias("batch_date"))
+        landed_between(spark, tables_dir, window_start, window_end)
         .join(ledger.select("source_file"), "source_file", "left_anti")
     )
     load_id = uuid.uuid4().hex
     records = policy_records(spark, tables_dir).join(files.select("source_file"), "source_file", "left_semi")
     v = validator_for(spark, tables_dir, POLICY_INTAKE, clock)
-    # Three outputs read the routed rows: run the checks once.
-    tagged = routed(records, v).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = routed(records, v).withColumn("load_id", F.lit(load_id))
     ok = tagged.filter(F.col(ACCEPTED_COLUMN)).drop(ACCEPTED_COLUMN, ERROR_COLUMN).withColumn(
         INGESTION_COLUMN, clock.timestamp_text()
     )
@@ -173,14 +187,10 @@ def load_new_files(
         F.count_if(F.col(ACCEPTED_COLUMN)).alias("ok_rows"),
         F.count_if(~F.col(ACCEPTED_COLUMN)).alias("ko_rows"),
     )
-    entries = files.join(per_file, "source_file", "left").select(
-        "source_file",
-        "batch_date",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_read", "ok_rows", "ko_rows")],
-        F.lit(load_id).alias("load_id"),
+    entries = files.join(per_file, "source_file").select(
+        "source_file", "batch_date", "rows_read", "ok_rows", "ko_rows", F.lit(load_id).alias("load_id")
     )
     entries.write.mode("append").parquet(ledger_path)
-    tagged.unpersist()
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 
@@ -197,9 +207,12 @@ def incremental_file_ingestion(
     window_end: dt.datetime = dt.datetime(2026, 1, 1),
     clock: RunClock = AS_OF_CLOCK,
 ) -> DataFrame:
-    """Load the window's files, then rerun the same load to show that files
-    already recorded are skipped; returns one ledger row per loaded file."""
-    target = job_folder(spark, "incremental_file_ingestion")
-    load_new_files(spark, tables_dir, target, window_start, window_end, clock)
+    """Load the window's files that earlier runs have not loaded. Returns one row
+    per file of the window with its counts, 0 for files without records."""
+    target = job_folder(spark, "incremental_file_ingestion", tables_dir)
     ledger = load_new_files(spark, tables_dir, target, window_start, window_end, clock)
-    return ledger.select("source_file", "batch_date", "rows_read", "ok_rows", "ko_rows")
+    files = landed_between(spark, tables_dir, window_start, window_end)
+    return files.join(ledger.drop("batch_date"), "source_file", "left").select(
+        "source_file", "batch_date",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_read", "ok_rows", "ko_rows")],
+    )

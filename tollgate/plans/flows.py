@@ -41,7 +41,7 @@ def run_dataflow_by_name(
     checks = declared_checks(specs(spark, tables_dir), name)
     source = table_source(tables_dir, "policy_records")
     schema = spark.read.parquet(source["path"]).schema
-    run = run_ingestion(spark, source, checks, job_folder(spark, f"dataflow-{name}"), clock, name=name)
+    run = run_ingestion(spark, source, checks, job_folder(spark, f"dataflow-{name}", tables_dir), clock, name=name)
     return read_back(spark, run, schema).select("policy_number", "plate_number", ACCEPTED_COLUMN, ERROR_COLUMN)
 
 
@@ -55,7 +55,7 @@ def run_all_dataflows(spark: SparkSession, tables_dir: str, clock: RunClock = AS
     """Run every declared dataflow in order; the first failure stops the rest.
     One row per dataflow with its status and accepted/rejected counts."""
     spec_table = specs(spark, tables_dir)
-    out = job_folder(spark, "run_all_dataflows")
+    out = job_folder(spark, "run_all_dataflows", tables_dir)
     flows, inputs = [], {}
     for name in declared_dataflows(spark, tables_dir):
         table = DATAFLOW_TABLES.get(name, "policy_records")
@@ -99,7 +99,7 @@ def staged_policy_validation(spark: SparkSession, tables_dir: str, clock: RunClo
     separate outputs in one declared dataflow."""
     spec_table = specs(spark, tables_dir)
     source = table_source(tables_dir, "policy_records")
-    out = job_folder(spark, "staged_policy_validation")
+    out = job_folder(spark, "staged_policy_validation", tables_dir)
     flow = {
         "name": "staged-policy-validation",
         "sources": [source],
@@ -117,7 +117,9 @@ def staged_policy_validation(spark: SparkSession, tables_dir: str, clock: RunClo
             {"input": "full_ok", "name": "accepted", "paths": [f"{out}/accepted"], "format": "PARQUET"},
         ],
     }
-    run_dataflows(spark, [flow], clock)
+    outcome = run_dataflows(spark, [flow], clock)[0]
+    if outcome.error is not None:
+        raise outcome.error
     cols = ["policy_number", "plate_number", "source_file"]
 
     def part(path: str, stage) -> DataFrame:
@@ -139,12 +141,13 @@ def reprocess_quarantine(spark: SparkSession, tables_dir: str, clock: RunClock =
 
     The re-validated set is checkpointed to the shared checkpoint folder
     first, which cuts its lineage from the discard folder it is about to
-    replace.
+    replace. A run starts by replacing both outputs with those of the daily
+    job, so one that follows a stop at any point releases each row once.
     """
     spec_table = specs(spark, tables_dir)
     source = table_source(tables_dir, "policy_records")
     schema = spark.read.parquet(source["path"]).schema
-    out = job_folder(spark, "reprocess_quarantine")
+    out = job_folder(spark, "reprocess_quarantine", tables_dir)
     run = run_ingestion(spark, source, declared_checks(spec_table, POLICY_INTAKE), out, clock)
     quarantine = read_source(spark, run.discard_path, run.fmt).withColumnRenamed(ERROR_COLUMN, "old_errors")
     v = validator_for(spark, tables_dir, IDENTITY_ONLY, clock)

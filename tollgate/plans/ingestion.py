@@ -4,20 +4,21 @@ every reason, and report the counts.
 
 Each job is a declared dataflow (see :mod:`tollgate.plans.dataflow`): one
 narrow stage per output -- scan, checks, filter, write -- with no shuffle.
-Outputs are replaced on every run through Spark's commit protocol, so a rerun
-after a stopped or failed run gives exactly the output of one clean run.
+Outputs are replaced on every run, each only when its successor is complete, so
+a rerun after a stopped or failed run gives exactly the output of one clean run.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.clock import RunClock
-from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN
+from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
 from tollgate.plans.common import (
     AS_OF_CLOCK,
     BROKER_CSV,
@@ -28,7 +29,7 @@ from tollgate.plans.common import (
     with_schema_of,
 )
 from tollgate.plans.dataflow import Dataflow, DataflowResult
-
+from tollgate.sinks.writers import write
 from tollgate.sources.readers import read_source
 from tollgate.sources.tables import as_validations, declared_checks, table_path
 from tollgate.workspace import job_folder
@@ -38,6 +39,9 @@ from tollgate.workspace import job_folder
 _READ_BACK_JSON = {"columnNameOfCorruptRecord": "_tollgate_unparsed_line"}
 
 
+STOPPED = "The first attempt stops here"
+
+
 @dataclass
 class IngestionRun:
     accepted_path: str
@@ -138,7 +142,7 @@ def _ingest_table(
     checks = declared_checks(specs(spark, tables_dir), dataflow)
     source = table_source(tables_dir, table)
     schema = spark.read.parquet(source["path"]).schema
-    run = run_ingestion(spark, source, checks, job_folder(spark, job), clock,
+    run = run_ingestion(spark, source, checks, job_folder(spark, job, tables_dir), clock,
                         name=dataflow, stamp_rejected=stamp_rejected)
     return run, schema
 
@@ -171,19 +175,24 @@ def rejected_rows_stamped(spark: SparkSession, tables_dir: str, clock: RunClock
 
 
 def daily_full_reload(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
-    """The scheduled full reload, retried after an interrupted attempt.
+    """The scheduled full reload, retried after an attempt that broke off.
 
-    The first attempt stops after writing only its accepted output, which is
-    what a scheduler sees when a run dies between sinks; the retry re-reads
-    every landed record and replaces both outputs. The result equals one
-    clean run: overwrites commit whole, so nothing is lost or doubled.
+    The first attempt writes its accepted output and stops in the middle of the
+    discard output, as a run does whose machine goes away. The retry re-reads
+    every landed record and replaces both outputs, so the result equals one
+    clean run.
     """
     checks = declared_checks(specs(spark, tables_dir), POLICY_INTAKE)
     source = table_source(tables_dir, "policy_records")
-    schema = spark.read.parquet(source["path"]).schema
-    out = job_folder(spark, "daily_full_reload")
+    records = spark.read.parquet(source["path"])
+    out = job_folder(spark, "daily_full_reload", tables_dir)
     run_ingestion(spark, source, checks, out, clock, sinks=("accepted",))
+    rejected = Validator(CheckList(checks), clock.year).split(records)[1]
+    stop = F.when(F.col("source_file").isNotNull(), F.raise_error(F.lit(STOPPED)).cast("string"))
+    try:
+        write(rejected.withColumn("source_file", stop), f"{out}/discard", "PARQUET")
+    except PySparkException as exc:
+        if STOPPED not in str(exc):
+            raise
     run = run_ingestion(spark, source, checks, out, clock)
-    return read_back(spark, run, schema)
-
-
+    return read_back(spark, run, records.schema)

@@ -3,7 +3,6 @@ policy-vehicle key, its full history, and fleet summaries."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from tollgate.functions.clock import RunClock
 from tollgate.operators.validate import ACCEPTED_COLUMN
 from tollgate.operators.versions import merge_history, merge_latest
 from tollgate.plans.common import AS_OF_CLOCK, routed_records
+from tollgate.sinks.versioned import read_current, write_version
 from tollgate.workspace import job_folder
 
 POLICY_KEY = ["policy_number", "plate_number"]
@@ -26,30 +26,22 @@ def accepted_records(spark: SparkSession, tables_dir: str, clock: RunClock = AS_
 
 
 def policy_latest_version(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
-    """Upsert accepted records into a keyed current-state table stored as
-    Parquet, then merge the same deliveries again to show the merge is
-    idempotent; returns the stored table."""
+    """Merge the accepted records into the stored table of current policies, one
+    row per key; a repeated or older delivery changes nothing. Returns the table."""
     batch = accepted_records(spark, tables_dir, clock).select(*POLICY_KEY, *DELIVERY_ORDER)
-    # The batch feeds two merges; keep it instead of validating twice.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    table = f"{job_folder(spark, 'policy_latest_version')}/policies"
-    try:
-        merge_latest(None, batch, POLICY_KEY, DELIVERY_ORDER).write.mode("overwrite").parquet(f"{table}/v1")
-        stored = spark.read.parquet(f"{table}/v1")
-        merge_latest(stored, batch, POLICY_KEY, DELIVERY_ORDER).write.mode("overwrite").parquet(f"{table}/v2")
-    finally:
-        batch.unpersist()
-    return spark.read.parquet(f"{table}/v2")
+    table = job_folder(spark, "policy_latest_version", tables_dir)
+    return write_version(merge_latest(read_current(spark, table), batch, POLICY_KEY, DELIVERY_ORDER), table)
 
 
 def policy_history_versions(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
-    """One version per delivering file of each policy-vehicle key, with
-    validity intervals; the deliveries are reduced to distinct (key, file)
-    pairs before the per-key window runs."""
+    """Add the accepted records to the stored history: one version per delivering
+    file of each policy-vehicle key. A newer delivery closes the version before
+    it. Returns the table."""
     batch = accepted_records(spark, tables_dir, clock).select(
         *POLICY_KEY, "source_file", F.col("file_modified_at").alias("valid_from")
     )
-    return merge_history(None, batch, POLICY_KEY, "source_file", "valid_from")
+    table = job_folder(spark, "policy_history_versions", tables_dir)
+    return write_version(merge_history(read_current(spark, table), batch, POLICY_KEY, "source_file", "valid_from"), table)
 
 
 def fleet_policy_summary(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:

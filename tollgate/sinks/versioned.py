@@ -1,0 +1,40 @@
+"""Tables that each run replaces whole while readers keep the last complete version.
+
+Every version has a folder of its own. A version counts once a row in the
+``commits`` table names it, which is written last, so a stopped run changes
+nothing that readers see.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tollgate.sources.readers import read_parquet_or_empty
+
+_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+def _last_commit(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    commits = read_parquet_or_empty(spark, f"{path}/commits", _COMMITS)
+    last = commits.agg(F.max(F.struct("version", "folder")).alias("c")).first()["c"]
+    return (last["version"], last["folder"]) if last else (0, None)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version of the table at ``path``, or None before the first."""
+    _, folder = _last_commit(spark, path)
+    return spark.read.parquet(f"{path}/{folder}") if folder else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df``, which may read the current version, the next one; returns it as stored."""
+    spark = df.sparkSession
+    version = _last_commit(spark, path)[0] + 1
+    folder = f"v{version}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(version, folder)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return spark.read.parquet(f"{path}/{folder}")

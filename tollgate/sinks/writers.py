@@ -1,16 +1,17 @@
 """Writing outputs: JSON Lines, CSV, Parquet and Delta, to one or more folders.
 
 Writes go through Spark's commit protocol: a failed or retried task leaves no
-partial file visible, and an overwrite replaces the folder only when the job
-commits, so a rerun after a stop yields the same output.
+partial file visible. An overwrite is first written beside its folder; only
+when it is complete does it take the place of the earlier output, so a write
+that fails leaves that output as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,22 +138,40 @@ def _save(df: DataFrame, spec: SinkSpec, path: str) -> None:
             raise
 
 
+def _replace(df: DataFrame, spec: SinkSpec, path: str) -> None:
+    """Write ``df`` beside ``path``, then put its files in the place of the earlier ones."""
+    spark = df.sparkSession
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = new_path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        _save(df, spec, path)
+        return
+    staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    try:
+        _save(df, replace(spec, mode="error"), staged)
+        # Spark's own overwrite empties the folder; its one empty file goes, the staged files come.
+        spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
+        for made in fs.listStatus(target):
+            fs.delete(made.getPath(), False)
+        files = sorted((f.getPath() for f in fs.listStatus(new_path(staged))), key=lambda p: p.getName() == "_SUCCESS")
+        for file in files:
+            fs.rename(file, new_path(target, file.getName()))
+    finally:
+        fs.delete(new_path(staged), True)
+
+
 def write_sink(df: DataFrame, spec: SinkSpec) -> None:
     """Write a full copy of ``df`` to each path of ``spec``, in order.
 
-    With several paths the frame is persisted (memory, spilling to disk) so
-    the upstream plan runs once, and released afterwards. Copies are not
-    atomic across paths; each path commits on its own.
+    Each copy scans the input anew; nothing is cached. Copies are not atomic
+    across paths; each path commits on its own.
     """
-    if len(spec.paths) == 1:
-        _save(df, spec, spec.paths[0])
-        return
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for p in spec.paths:
-            _save(cached, spec, p)
-    finally:
-        cached.unpersist()
+    for p in spec.paths:
+        if spec.mode == "overwrite" and spec.fmt != "DELTA":
+            _replace(df, spec, p)
+        else:
+            _save(df, spec, p)
 
 
 def write(

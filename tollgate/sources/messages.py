@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.errors import ConfigError
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Policy fields of a submission message, with the types of the landed records.
@@ -32,32 +34,41 @@ POLICY_MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-_ENVELOPE = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+
+
+def _typed(value: Column, dtype: T.DataType) -> Column:
+    """A JSON value as ``dtype``; NULL if its JSON type is another one."""
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, T.StringType):
+        fits = kind == "STRING"
+    elif isinstance(dtype, T.IntegralType):
+        fits = kind == "BIGINT"
+    elif isinstance(dtype, T.FractionalType):
+        fits = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    else:
+        raise ConfigError(f"No JSON type for a field of type {dtype.simpleString()}")
+    return F.when(fits, F.try_variant_get(value, "$", dtype.simpleString()))
 
 
 def parse_json_column(text: Column, schema: T.StructType = POLICY_MESSAGE_SCHEMA) -> Column:
     """A struct with the schema's fields and ``_corrupt_record``.
 
-    Spark's permissive parser also flags an object whose field has the wrong
-    type; such an object is still well formed, so the flag is confirmed with a
-    second, schema-free parse that only runs for flagged rows.
+    Spark's JSON parser stops after the first complete value, whatever follows.
+    So the text is parsed twice, as the one element of an array and as the one
+    value of an object: only a text that is exactly one value fits into both. An
+    object that repeats a key counts as malformed.
     """
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, _PERMISSIVE)
-    flagged = parsed.getField(CORRUPT_COLUMN).isNotNull()
-    malformed = (
-        text.isNotNull()
-        & (
-            ~F.ltrim(text).startswith("{")
-            | (flagged & F.from_json(text, _ENVELOPE, _PERMISSIVE).getField(CORRUPT_COLUMN).isNotNull())
-        )
-    )
-    fields = {f.name: F.when(~malformed, parsed.getField(f.name)) for f in schema.fields}
-    return F.struct(
-        *[c.alias(n) for n, c in fields.items()],
-        F.when(malformed, text).alias(CORRUPT_COLUMN),
-    )
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = F.schema_of_variant(in_array).startswith("ARRAY<OBJECT") & in_object.isNotNull()
+    value = F.when(whole, in_object)
+
+    def fields(v: Column) -> Column:
+        found = [_typed(F.try_variant_get(v, f"$.v.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema.fields]
+        return F.struct(*found, F.when(v.isNull(), text).alias(CORRUPT_COLUMN))
+
+    # As the element of an array, the parsed value is computed once for all fields.
+    return F.transform(F.array(value), fields).getItem(0)
 
 
 def parse_messages(

@@ -12,38 +12,22 @@ from pyspark.sql import functions as F
 
 from tollgate.errors import ConfigError
 from tollgate.functions.rules import RuleRegistry
-from tollgate.operators.validate import MAX_CHECKS, CheckList
+from tollgate.operators.validate import CheckList
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, spread_input: bool = True) -> DataFrame:
-    """One table of the folder; record tables are spread over the task slots
-    (see :func:`spread`), small configuration tables are read as they are."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_input else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    task slots (one unsplittable file, a single row group) over all slots.
-
-    Large inputs already arrive in many partitions and pass through
-    untouched, so this never adds a shuffle where the scan is parallel.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def declared_checks(specs: DataFrame, dataflow: str) -> list[tuple[str, str]]:
     """(field, rule) pairs of one dataflow in ``seq`` order, repeats kept.
 
-    Raises when the dataflow declares no check. The list is configuration,
-    bounded by ``MAX_CHECKS`` before it reaches the driver.
+    Raises when the dataflow declares no check.
     """
     return [(field, rule) for _, field, rule in declared_check_rows(specs, dataflow)]
 
@@ -67,15 +51,8 @@ def as_validations(pairs: list[tuple[str, str]]) -> list[dict]:
 
 def declared_check_rows(specs: DataFrame, dataflow: str) -> list[tuple[int, str, str]]:
     """(seq, field, rule) of one dataflow in ``seq`` order, repeats kept."""
-    rows = (
-        specs.filter(F.col("dataflow") == dataflow)
-        .select("seq", "spec_id", "field", "rule")
-        .limit(MAX_CHECKS + 1)
-        .collect()
-    )
+    rows = specs.filter(F.col("dataflow") == dataflow).select("seq", "spec_id", "field", "rule").collect()
     if not rows:
         raise ConfigError(f"Dataflow '{dataflow}' declares no checks")
-    if len(rows) > MAX_CHECKS:
-        raise ConfigError(f"Dataflow '{dataflow}' declares more than {MAX_CHECKS} checks")
     rows.sort(key=lambda r: (r["seq"], r["spec_id"]))
     return [(r["seq"], r["field"], r["rule"]) for r in rows]

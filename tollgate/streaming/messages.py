@@ -11,18 +11,14 @@ unchanged with a processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tollgate.functions.clock import RunClock
 from tollgate.functions.rules import DATE_TIME_PATTERN, valid_date_time
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, Validator
-from tollgate.plans.common import AS_OF_CLOCK, POLICY_STREAM, validator_for
+from tollgate.plans.common import AS_OF_CLOCK, POLICY_STREAM, validator_for, validator_with_rows
 from tollgate.sources.messages import POLICY_MESSAGE_SCHEMA, parse_json_column, parse_messages
 from tollgate.sources.readers import read_parquet_or_empty
 from tollgate.sources.tables import load_table, table_path
@@ -48,10 +44,15 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_message_stream(spark: SparkSession, path: str) -> DataFrame:
+#: Log files that one micro-batch reads; a longer backlog takes several batches.
+FILES_PER_BATCH = 1000
+
+
+def read_message_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The message log at ``path`` (a Parquet file or a folder of them) as a
     stream with a fixed schema."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(exact_glob(path))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(exact_glob(path))
 
 
 def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,23 +102,12 @@ def routed_messages(stream: DataFrame, v: Validator) -> DataFrame:
 
 
 def _route_batch_writer(accepted: str, dead_letter: str, columns: list[str]):
-    """foreachBatch sink writing one micro-batch to both outputs. Each output
-    gets the batch under its own ``batch_id`` partition, overwritten on
-    replay, so a batch re-run after a restart replaces its own files instead
-    of adding copies; the batch is cached so the log is read once for both."""
+    """foreachBatch sink writing one micro-batch to both outputs, each under the
+    batch's own partition. Each write reads the batch with its own filter."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            for path, flag, cols in (
-                (accepted, F.col(ACCEPTED_COLUMN), columns),
-                (dead_letter, ~F.col(ACCEPTED_COLUMN), [*columns, ERROR_COLUMN]),
-            ):
-                (tagged.filter(flag).select(*cols, "batch_id")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(path))
-        finally:
-            tagged.unpersist()
+        _write_batch(batch.filter(F.col(ACCEPTED_COLUMN)).select(*columns), batch_id, accepted)
+        _write_batch(batch.filter(~F.col(ACCEPTED_COLUMN)).select(*columns, ERROR_COLUMN), batch_id, dead_letter)
 
     return write_batch
 
@@ -128,16 +118,12 @@ def policy_stream_ingestion(spark: SparkSession, tables_dir: str, clock: RunCloc
     is written idempotently, so a restart neither loses nor repeats a
     message. Returns both sinks as one table."""
     v = validator_for(spark, tables_dir, POLICY_STREAM, clock)
-    out = job_folder(spark, "policy_stream_ingestion")
+    out = job_folder(spark, "policy_stream_ingestion", tables_dir)
     cols = ["msg_offset", *POLICY_COLUMNS]
     routed_stream = routed_messages(log_stream(spark, tables_dir), v).select(*cols, ACCEPTED_COLUMN, ERROR_COLUMN)
-    q = (
-        routed_stream.writeStream.foreachBatch(_route_batch_writer(f"{out}/accepted", f"{out}/dead_letter", cols))
-        .option("checkpointLocation", f"{out}/_checkpoints")
-        .trigger(availableNow=True)
-        .start()
+    _run_batches(
+        routed_stream, _route_batch_writer(f"{out}/accepted", f"{out}/dead_letter", cols), f"{out}/_checkpoints"
     )
-    _await(q)
     return read_routed_sinks(spark, out, routed_stream.schema, cols)
 
 
@@ -158,7 +144,7 @@ def stream_dead_letter(spark: SparkSession, tables_dir: str, clock: RunClock = A
     """Rejected submissions, unchanged, with their failed check keys in check
     order, appended once to the dead-letter sink."""
     v = validator_for(spark, tables_dir, POLICY_STREAM, clock)
-    out = job_folder(spark, "stream_dead_letter")
+    out = job_folder(spark, "stream_dead_letter", tables_dir)
     parsed = with_policy(log_stream(spark, tables_dir))
     dead = parsed.filter(~v.all_pass(parsed)).select(
         "msg_offset", "msg_key", "msg_value", "msg_ts", v.failed_keys(parsed).alias("error_keys")
@@ -170,7 +156,7 @@ def stream_dead_letter(spark: SparkSession, tables_dir: str, clock: RunClock = A
 def stream_late_arrivals(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
     """Submissions that reached the log more than ``max_lag_seconds`` after
     they were made. Stateless: one filter, no shuffle."""
-    out = job_folder(spark, "stream_late_arrivals")
+    out = job_folder(spark, "stream_late_arrivals", tables_dir)
     parsed = with_policy(log_stream(spark, tables_dir)).withColumn("_sub", event_time())
     late = parsed.filter(
         F.col("_sub").isNotNull() & (F.col("msg_ts") > F.col("_sub") + F.expr(f"INTERVAL {int(max_lag_seconds)} SECONDS"))
@@ -185,23 +171,19 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str, max_lag_seconds:
 # -- update-mode results kept as an idempotent change log ----------------------------
 
 
-def _changelog_writer(path: str):
-    """foreachBatch sink: each micro-batch's changed rows go to their own
-    ``batch_id`` partition, overwritten on replay, so a restarted batch
-    rewrites the same partition instead of adding a second copy."""
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's rows to its own ``batch_id`` partition, overwritten
+    on replay, so a restarted batch replaces its rows instead of adding them again."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-
-    return write_batch
 
-
-def _run_update_query(df: DataFrame, path: str, checkpoint: str) -> None:
+def _run_batches(df: DataFrame, write_batch, checkpoint: str, output_mode: str = "append") -> None:
+    """Hand what the log holds, micro-batch by micro-batch, to ``write_batch``."""
     q = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(path))
+        df.writeStream.outputMode(output_mode)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -209,6 +191,10 @@ def _run_update_query(df: DataFrame, path: str, checkpoint: str) -> None:
     _await(q)
 
 
+def _run_update_query(df: DataFrame, path: str, checkpoint: str) -> None:
+    _run_batches(df, lambda batch, batch_id: _write_batch(batch, batch_id, path), checkpoint, "update")
+
+
 def latest_changes(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current result of an update-mode query with output ``schema``: the last
     change of each key."""
@@ -224,7 +210,7 @@ def stream_hourly_intake_counts(spark: SparkSession, tables_dir: str, clock: Run
     the time span covered, not with the message volume, so it is kept
     without a watermark."""
     v = validator_for(spark, tables_dir, POLICY_STREAM, clock)
-    out = job_folder(spark, "stream_hourly_intake_counts")
+    out = job_folder(spark, "stream_hourly_intake_counts", tables_dir)
     routed_stream = routed_messages(log_stream(spark, tables_dir), v).withColumn("_event", event_time())
     hourly = (
         routed_stream.filter(F.col("_event").isNotNull())
@@ -242,69 +228,56 @@ def stream_hourly_intake_counts(spark: SparkSession, tables_dir: str, clock: Run
 
 # -- first delivery of each submission ------------------------------------------------
 
-_DEDUP_OUT = T.StructType(
-    [
-        T.StructField("msg_key", T.StringType()),
-        T.StructField("msg_value", T.StringType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("msg_ts", T.TimestampNTZType()),
-        T.StructField("copies", T.LongType()),
-    ]
-)
-_DEDUP_STATE = T.StructType(
-    [
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("msg_ts", T.TimestampNTZType()),
-        T.StructField("copies", T.LongType()),
-    ]
-)
 
+def _deliveries_writer(path: str):
+    """foreachBatch sink: the batch's submissions with their first delivery and
+    number of copies, under the batch's own partition."""
 
-def _first_delivery_fn(horizon_ms: int):
-    """Per submission: keep the smallest offset seen and the number of copies,
-    emit the current values, and forget the submission once the watermark
-    has passed its first delivery by ``horizon_ms``."""
-
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        offset, ts, copies = state.get if state.exists else (None, None, 0)
-        for pdf in batches:
-            i = pdf["msg_offset"].idxmin()
-            o = int(pdf.at[i, "msg_offset"])
-            if offset is None or o < offset:
-                offset, ts = o, pdf.at[i, "msg_ts"]
-            copies += len(pdf)
-        ts = pd.Timestamp(ts)
-        state.update((offset, ts.to_pydatetime(), copies))
-        expiry = ts.value // 1_000_000 + horizon_ms
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            [{"msg_key": key[0], "msg_value": key[1], "msg_offset": offset,
-              "msg_ts": ts.to_pydatetime(), "copies": copies}]
-        )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("msg_offset", "msg_ts")).alias("first")
+        firsts = batch.groupBy("msg_key", "msg_value").agg(first, F.count("*").alias("copies"))
+        _write_batch(firsts, batch_id, path)
 
-    return first_delivery
+    return write_batch
 
 
-def stream_dedup_submissions(spark: SparkSession, tables_dir: str, horizon_seconds: int = 86_400) -> DataFrame:
-    """First delivery of each submission (same key and value), with its
-    number of copies. State per submission is dropped once the watermark on
-    the log time passes ``horizon_seconds`` after its first delivery.
+def stream_dedup_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First delivery of each submission (same key and value), with its number of
+    copies. Each micro-batch is reduced to one row per submission as it is
+    written; reading merges the batches, however far apart the copies came."""
+    out = job_folder(spark, "stream_dedup_submissions", tables_dir)
+    _run_batches(log_stream(spark, tables_dir), _deliveries_writer(f"{out}/deliveries"), f"{out}/_checkpoints")
+    schema = "msg_key string, msg_value string, first struct<msg_offset:bigint,msg_ts:timestamp_ntz>, copies bigint"
+    stored = read_parquet_or_empty(spark, f"{out}/deliveries", T.StructType.fromDDL(schema))
+    merged = stored.groupBy("msg_key", "msg_value").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+    return merged.select("first.msg_offset", "msg_key", "msg_value", "first.msg_ts", "copies")
+
+
+# -- failures per check and event day -------------------------------------------------
 
-    Grouping is by submission, so redeliveries meet in one task; the custom
-    state keeps three numbers per open submission."""
-    out = job_folder(spark, "stream_dedup_submissions")
-    firsts = (
-        log_stream(spark, tables_dir)
-        .withColumn("_log_time", F.col("msg_ts").cast("timestamp"))
-        .withWatermark("_log_time", f"{int(horizon_seconds)} seconds")
-        .groupBy("msg_key", "msg_value")
-        .applyInPandasWithState(_first_delivery_fn(horizon_seconds * 1000), _DEDUP_OUT, _DEDUP_STATE, "update",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
-    _run_update_query(firsts, f"{out}/changes", f"{out}/_checkpoints")
-    latest = latest_changes(spark, f"{out}/changes", ["msg_key", "msg_value"], _DEDUP_OUT)
-    return latest.select("msg_offset", "msg_key", "msg_value", "msg_ts", "copies")
 
+def stream_rejection_reasons(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
+    """Failures per declared check and day of submission, late messages included.
+
+    Messages without a readable time of submission share a NULL day. Each
+    micro-batch is reduced to one row per day before it is written, so late
+    messages only add to their day when the batches are read."""
+    v, specs = validator_with_rows(spark, tables_dir, POLICY_STREAM, clock)
+    out = job_folder(spark, "stream_rejection_reasons", tables_dir)
+    names = [f"c{i}" for i in range(len(v.checks))]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fails = [F.count_if(~ok).alias(n) for n, (_, ok) in zip(names, v.passes(batch), strict=True)]
+        _write_batch(batch.groupBy(F.to_date(event_time()).alias("event_day")).agg(*fails), batch_id, f"{out}/days")
+
+    _run_batches(with_policy(log_stream(spark, tables_dir)), write_batch, f"{out}/_checkpoints")
+    schema = T.StructType([T.StructField("event_day", T.DateType()), *[T.StructField(n, T.LongType()) for n in names]])
+    days = read_parquet_or_empty(spark, f"{out}/days", schema).groupBy("event_day").agg(*[F.sum(n).alias(n) for n in names])
+    seq = {}
+    for number, field, rule in specs:
+        seq.setdefault(f"{field}.{rule}", number)
+    rows = [
+        F.struct(F.lit(seq[c.key]).cast("int").alias("seq"), F.lit(c.key).alias("check_key"), F.col(n).alias("failures"))
+        for c, n in zip(v.checks, names, strict=True)
+    ]
+    return days.select("event_day", F.inline(F.array(*rows)))

@@ -7,6 +7,7 @@ folder: an executor lost mid-job must be able to resume from the same files.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,7 +33,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A folder for one run of ``job`` under the shared root. Each call without
-    ``run_id`` names a new run, so concurrent runs never share output."""
-    return f"{shared_root(spark)}/tollgate/{job}/{run_id or uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of ``job`` over the tables in ``tables_dir``: a rerun
+    finds, and replaces or continues, what the run before it wrote."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tollgate/{job}/{tables}"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for this run of ``job`` alone."""
+    return f"{shared_root(spark)}/tollgate/{job}/{uuid.uuid4().hex}"
