@@ -79,6 +79,8 @@ def with_neighbours(
     rows = parts[0]
     for more in parts[1:]:
         rows = rows.unionByName(more)
+    # One range per task; Spark would otherwise hash several into some tasks and none into others.
+    rows = rows.repartitionById(len(splits) + 1, "_range")
     order = Window.partitionBy("_range").orderBy("_side", "_key", tie)
     near = {name: F.lead(value).over(order) for name, value in following.items()}
     near |= {name: F.lag(value).over(order) for name, value in preceding.items()}
