@@ -312,3 +312,28 @@ FROM (SELECT *, CASE WHEN {_VALID_TS.format(c='s')} THEN CAST(strptime(s, '%Y-%m
       FROM (SELECT *, {_SUBMITTED} AS s FROM policy_messages))
 WHERE sub IS NOT NULL AND msg_ts > sub + INTERVAL 3600 SECOND
 """
+
+PORTFOLIO_IN_FORCE_SQL = f"""
+SELECT CAST(month AS DATE) AS month_start, coverage_type, count(*) AS policies, sum(price) AS annual_premium
+FROM (SELECT *, strptime(policy_start_date, '%Y-%m-%d %H:%M:%S') AS s, strptime(policy_end_date, '%Y-%m-%d %H:%M:%S') AS e
+      FROM ({LATEST_VERSION_SQL})) AS p,
+     LATERAL (SELECT unnest(generate_series(date_trunc('month', p.s), p.e, INTERVAL 1 MONTH)) AS month)
+WHERE s <= month AND month < e
+GROUP BY ALL
+"""
+
+DOUBLE_INSURED_SQL = f"""
+WITH cover AS (
+  SELECT DISTINCT plate_number, policy_number, strptime(policy_start_date, '%Y-%m-%d %H:%M:%S') AS s,
+         strptime(policy_end_date, '%Y-%m-%d %H:%M:%S') AS e
+  FROM {RECORDS_FLAGGED} WHERE NOT ko),
+cuts AS (
+  SELECT plate_number, t, lead(t) OVER (PARTITION BY plate_number ORDER BY t) AS u
+  FROM (SELECT plate_number, s AS t FROM cover UNION SELECT plate_number, e FROM cover)),
+held AS (
+  SELECT plate_number, t, u, list(DISTINCT policy_number) AS policies
+  FROM cuts JOIN cover USING (plate_number) WHERE s <= t AND t < e GROUP BY ALL)
+SELECT plate_number, len(list_distinct(flatten(list(policies)))) AS policies, min(t) AS first_overlap,
+       CAST(sum(epoch(u) - epoch(t)) AS BIGINT) AS overlap_seconds
+FROM held WHERE len(policies) >= 2 GROUP BY plate_number
+"""

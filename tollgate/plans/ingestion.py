@@ -30,7 +30,7 @@ from tollgate.plans.common import (
 )
 from tollgate.plans.dataflow import Dataflow, DataflowResult
 from tollgate.sinks.writers import write
-from tollgate.sources.readers import read_source
+from tollgate.sources.readers import read_csv_by_header, read_source
 from tollgate.sources.tables import as_validations, declared_checks, table_path
 from tollgate.workspace import job_folder
 
@@ -162,6 +162,23 @@ def broker_csv_ingestion(spark: SparkSession, tables_dir: str, clock: RunClock =
     return read_back(spark, run, schema)
 
 
+def load_broker_files(
+    spark: SparkSession, folder: str, columns: list[str], checks: CheckList, out_dir: str,
+    options: dict | None = None, clock: RunClock = AS_OF_CLOCK,
+) -> DataFrame:
+    """Broker CSV files whose headers spell and order ``columns`` differently, validated
+    and written to ``out_dir``/accepted and ``out_dir``/discard. Returns both as one table."""
+    rows = read_csv_by_header(spark, folder, columns, options)
+    accepted, rejected = Validator(checks, clock.year).split(rows)
+    write(accepted, f"{out_dir}/accepted", "PARQUET")
+    write(rejected, f"{out_dir}/discard", "PARQUET")
+    full = output_schema(rows.schema, accepted=True, errors=True, stamp=False)
+    ok, ko = spark.read.parquet(f"{out_dir}/accepted"), spark.read.parquet(f"{out_dir}/discard")
+    return with_schema_of(ok.withColumn(ACCEPTED_COLUMN, F.lit(True)), full).unionByName(
+        with_schema_of(ko.withColumn(ACCEPTED_COLUMN, F.lit(False)), full)
+    )
+
+
 def rejected_rows_stamped(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """The daily job with an extra derived-field step on the rejected rows, so
     they carry the same ingestion stamp as the accepted ones."""

@@ -50,8 +50,8 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
     return F.when(fits, F.try_variant_get(value, "$", dtype.simpleString()))
 
 
-def parse_json_column(text: Column, schema: T.StructType = POLICY_MESSAGE_SCHEMA) -> Column:
-    """A struct with the schema's fields and ``_corrupt_record``.
+def one_object(text: Column) -> Column:
+    """The variant ``{"v": object}`` of a text that is exactly one JSON object, else NULL.
 
     Spark's JSON parser stops after the first complete value, whatever follows.
     So the text is parsed twice, as the one element of an array and as the one
@@ -61,14 +61,18 @@ def parse_json_column(text: Column, schema: T.StructType = POLICY_MESSAGE_SCHEMA
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     whole = F.schema_of_variant(in_array).startswith("ARRAY<OBJECT") & in_object.isNotNull()
-    value = F.when(whole, in_object)
+    return F.when(whole, in_object)
+
+
+def parse_json_column(text: Column, schema: T.StructType = POLICY_MESSAGE_SCHEMA) -> Column:
+    """A struct with the schema's fields and ``_corrupt_record``."""
 
     def fields(v: Column) -> Column:
         found = [_typed(F.try_variant_get(v, f"$.v.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema.fields]
         return F.struct(*found, F.when(v.isNull(), text).alias(CORRUPT_COLUMN))
 
     # As the element of an array, the parsed value is computed once for all fields.
-    return F.transform(F.array(value), fields).getItem(0)
+    return F.transform(F.array(one_object(text)), fields).getItem(0)
 
 
 def parse_messages(
@@ -80,3 +84,39 @@ def parse_messages(
     """``keep`` columns, then the parsed fields and ``_corrupt_record``."""
     parsed = parse_json_column(F.col(value_column), schema)
     return df.select(*keep, parsed.alias("_m")).select(*keep, "_m.*")
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant value, by name."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
+
+
+def schema_drift(
+    df: DataFrame, value_column: str, time_column: str, schema: T.StructType = POLICY_MESSAGE_SCHEMA
+) -> DataFrame:
+    """(field, json_type, messages, first_seen, last_seen, problem) of the top-level keys in well-formed messages.
+
+    A declared field that an object lacks has the type ``missing``. ``problem``
+    is ``unknown_field``, ``wrong_type`` or NULL."""
+    declared = {f.name: "string" if isinstance(f.dataType, T.StringType) else "number" for f in schema.fields}
+    keys = F.try_variant_get(one_object(F.col(value_column)), "$.v", "map<string,variant>")
+    shown = F.transform(
+        F.map_entries("_keys"), lambda e: F.struct(e["key"].alias("field"), _json_type(e["value"]).alias("json_type"))
+    )
+    lacking = F.transform(
+        F.array_except(F.array(*map(F.lit, declared)), F.map_keys("_keys")),
+        lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")),
+    )
+    seen = df.select(F.col(time_column).alias("_at"), keys.alias("_keys")).filter("_keys IS NOT NULL")
+    expected = F.create_map(*[F.lit(x) for pair in declared.items() for x in pair])[F.col("field")]
+    wrong = ~F.col("json_type").isin("null", "missing") & (F.col("json_type") != expected)
+    return (
+        seen.select("_at", F.inline(F.concat(shown, lacking)))
+        .groupBy("field", "json_type")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("_at").alias("first_seen"), F.max("_at").alias("last_seen"))
+        .withColumn("problem", F.when(expected.isNull(), "unknown_field").when(wrong, "wrong_type"))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.errors import ConfigError
@@ -56,6 +57,29 @@ def read_source(
         raise
 
 
+def read_csv_by_header(
+    spark: SparkSession, path: str, columns: list[str], options: Mapping[str, object] | None = None
+) -> DataFrame:
+    """CSV files in ``path`` and its subfolders as text ``columns``, whatever the order
+    and letter case in which each file's own header names them.
+
+    Spark reads all files by position, with the header of one. So the headers,
+    one row per file, are found first and joined to the rows of their files. A
+    file without a header of these columns is an error."""
+    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(columns))])
+    opts = {**(options or {}), "header": "false", "recursiveFileLookup": "true"}
+    rows = read_source(spark, path, "CSV", opts, cells).select(
+        F.array(*cells.names).alias("cells"), F.col("_metadata.file_path").alias("file")
+    )
+    wanted = F.array(*[F.lit(c.lower()) for c in sorted(columns, key=str.lower)])
+    is_header = F.coalesce(F.array_sort(F.transform("cells", F.lower)) == wanted, F.lit(False))
+    headers = rows.filter(is_header).groupBy("file").agg(F.max(F.lower(F.array_join("cells", "\n"))).alias("header"))
+    missing = F.raise_error(F.concat(F.lit("No header with the expected columns in "), "file")).cast("string")
+    found = rows.filter(~is_header).join(headers, "file", "left")
+    found = found.select("cells", F.split(F.coalesce("header", missing), "\n").alias("names"))
+    return found.select(*[F.get("cells", F.array_position("names", c.lower()).cast("int") - 1).alias(c) for c in columns])
+
+
 DELTA_MISSING = (
     "Format 'DELTA' needs the Delta Lake connector on the classpath "
     "(package io.delta:delta-spark and its session extension)"

@@ -19,7 +19,7 @@ from tollgate.functions.clock import RunClock
 from tollgate.functions.rules import DATE_TIME_PATTERN, valid_date_time
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, Validator
 from tollgate.plans.common import AS_OF_CLOCK, POLICY_STREAM, validator_for, validator_with_rows
-from tollgate.sources.messages import POLICY_MESSAGE_SCHEMA, parse_json_column, parse_messages
+from tollgate.sources.messages import POLICY_MESSAGE_SCHEMA, parse_json_column, parse_messages, schema_drift
 from tollgate.sources.readers import read_parquet_or_empty
 from tollgate.sources.tables import load_table, table_path
 from tollgate.workspace import job_folder
@@ -97,6 +97,11 @@ def parse_policy_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_messages(load_table(spark, tables_dir, "policy_messages"))
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where message payloads depart from the declared schema, and since when."""
+    return schema_drift(load_table(spark, tables_dir, "policy_messages"), "msg_value", "msg_ts")
+
+
 def routed_messages(stream: DataFrame, v: Validator) -> DataFrame:
     return v.route(with_policy(stream), ACCEPTED_COLUMN)
 
