@@ -150,15 +150,20 @@ def _replace(df: DataFrame, spec: SinkSpec, path: str) -> None:
     staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
     try:
         _save(df, replace(spec, mode="error"), staged)
-        # Spark's own overwrite empties the folder; its one empty file goes, the staged files come.
-        spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
-        for made in fs.listStatus(target):
-            fs.delete(made.getPath(), False)
-        files = sorted((f.getPath() for f in fs.listStatus(new_path(staged))), key=lambda p: p.getName() == "_SUCCESS")
-        for file in files:
-            fs.rename(file, new_path(target, file.getName()))
-    finally:
+    except Exception:
         fs.delete(new_path(staged), True)
+        raise
+    # From here on the staged folder is complete. It is removed only once all its files have
+    # moved, so a stop on the way leaves the new output there in full or in two parts.
+    # Spark's own overwrite empties the folder; its one empty file goes, the staged files come.
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
+    for made in fs.listStatus(target):
+        fs.delete(made.getPath(), False)
+    files = sorted((f.getPath() for f in fs.listStatus(new_path(staged))), key=lambda p: p.getName() == "_SUCCESS")
+    for file in files:
+        if not fs.rename(file, new_path(target, file.getName())):
+            raise OSError(f"Could not move {file} to {path}; the complete output is in {staged} and {path}")
+    fs.delete(new_path(staged), True)
 
 
 def write_sink(df: DataFrame, spec: SinkSpec) -> None:
