@@ -9,57 +9,68 @@ the corpus and goes everywhere else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sketches have 2^LOG_SIZE registers: a standard error of 1.6%.
 LOG_SIZE = 12
 #: Estimates this near the threshold, as a share of it, are checked: over three standard errors.
 MARGIN = 0.05
+#: A line without a gap is one word if it is shorter than this; longer ones are sentences
+#: of scripts that don't part words, or addresses.
+LONG_WORD = 20
+#: Single words coincide by chance more often, so they need this many times as many sites.
+WORD_SITES = 4
 
 
-def _lines(docs: DataFrame, site: str, shortest: int) -> DataFrame:
-    """One row per line that is long enough to judge: its document, place, site and hash."""
+def _lines(docs: DataFrame, site: str, sites: int) -> DataFrame:
+    """One row per line that isn't blank: its document, place, site and hash, and
+    how many sites (``needed``) make it boilerplate."""
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.coalesce(site, F.lit("")).alias("site")]
     lines = docs.select(*key, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.filter(F.char_length("line") >= shortest).select(
+    one_word = (F.char_length("line") < LONG_WORD) & ~F.col("line").rlike(r"(?U)\S\s+\S")
+    return lines.filter(F.col("line").rlike(r"(?U)\S")).select(
         "doc_id", "text_hash", "at", F.concat(F.lit("s"), "site").alias("site"),
         F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
+        F.when(one_word, WORD_SITES * sites).otherwise(sites).alias("needed"),
     )
 
 
-def widespread_lines(lines: DataFrame, sites: int) -> DataFrame:
-    """(h1, h2, first) of the lines found on at least ``sites`` distinct sites;
-    ``first`` is the smallest (doc_id, text_hash, at) that has the line."""
+def widespread_lines(lines: DataFrame, sites: int | Column) -> DataFrame:
+    """(h1, h2, first) of the lines found on at least ``sites`` distinct sites, a
+    number or a column with the same number wherever a line occurs; ``first`` is
+    the smallest (doc_id, text_hash, at) that has the line."""
     spread = lines.groupBy("h1", "h2").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_SIZE))).alias("estimate"),
         F.min(F.struct("doc_id", "text_hash", "at")).alias("first"),
         F.count("*").alias("n"),
+        F.max(F.lit(sites)).alias("least"),
     )
-    margin = max(1.0, MARGIN * sites)
-    near = spread.filter((F.col("n") >= sites) & (F.abs(F.col("estimate") - sites) <= margin))
+    least = F.col("least")
+    margin = F.greatest(F.lit(1.0), MARGIN * least)
+    near = spread.filter((F.col("n") >= least) & (F.abs(F.col("estimate") - least) <= margin))
     exact = (
         lines.join(near.select("h1", "h2"), ["h1", "h2"], "left_semi")
         .groupBy("h1", "h2", "site").agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2").agg(F.count("*").alias("exact"))
-        .filter(F.col("exact") >= sites)
     )
-    sure = spread.filter(F.col("estimate") > sites + margin).select("h1", "h2", "first")
-    return sure.unionByName(near.join(exact, ["h1", "h2"]).select("h1", "h2", "first"))
+    sure = spread.filter(F.col("estimate") > least + margin).select("h1", "h2", "first")
+    counted = near.join(exact, ["h1", "h2"]).filter(F.col("exact") >= least)
+    return sure.unionByName(counted.select("h1", "h2", "first"))
 
 
-def drop_shared_lines(docs: DataFrame, site: str = "source", sites: int = 5, shortest: int = 20) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, site: str = "source", sites: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus ``n_lines_cut``.
 
     A line is boilerplate if at least ``sites`` distinct values of column
-    ``site`` have it. Lines of fewer than ``shortest`` characters coincide by
-    chance and stay. The first place of a line (smallest doc_id) keeps it, as do
+    ``site`` have it. Lines of a single word need ``WORD_SITES`` times as many.
+    Blank lines stay. The first place of a line (smallest doc_id) keeps it, as do
     exact repeats of that row. All rows stay, with an empty text if every line
     went; null texts stay null. Rows without a site count as one site. Other
     columns are untouched.
     """
-    lines = _lines(docs, site, shortest)
-    wide = widespread_lines(lines, sites)
+    lines = _lines(docs, site, sites)
+    wide = widespread_lines(lines, F.col("needed"))
     cut = (
         lines.join(wide, ["h1", "h2"])
         .filter(~F.struct("doc_id", "text_hash", "at").eqNullSafe(F.col("first")))
