@@ -49,15 +49,17 @@ def with_neighbours(
     wrap: bool = False,
 ) -> DataFrame:
     """Each row with values of the next row (``following``) and the one before
-    (``preceding``) in the order of ``key`` (text), then ``tie``.
+    (``preceding``) in the order of ``key`` (text), then ``tie`` (long).
 
-    Rows are sorted within key ranges. The first and last row of each range are
+    Rows are sorted within ranges of key and tie, so rows with one key can span ranges. The first and last row of each range are
     also sent to the range beside it, so borders don't show. At the ends the
     values are null, or with ``wrap`` the next row after the last is the first.
     """
     preceding = preceding or {}
     spark = df.sparkSession
-    df = df.withColumn("_key", key)
+    # The tie as 16 hex digits that sort like the number, after a sign that sorts before all others.
+    digits = F.lpad(F.hex(tie.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    df = df.withColumn("_key", F.concat(key, F.lit("\0"), digits))
     splits = split_points(df, F.col("_key"), 2 * shuffle_partitions(spark))
     df = with_range(df, F.col("_key"), splits, "_range")
     # At most one row per range, whatever the input's size.
@@ -81,7 +83,7 @@ def with_neighbours(
         rows = rows.unionByName(more)
     # One range per task; Spark would otherwise hash several into some tasks and none into others.
     rows = rows.repartitionById(len(splits) + 1, "_range")
-    order = Window.partitionBy("_range").orderBy("_side", "_key", tie)
+    order = Window.partitionBy("_range").orderBy("_side", "_key")
     near = {name: F.lead(value).over(order) for name, value in following.items()}
     near |= {name: F.lag(value).over(order) for name, value in preceding.items()}
     return rows.withColumns(near).filter(F.col("_side") == 0).drop("_key", "_range", "_side")
