@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nsmallest
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +28,8 @@ from tollgate.llm.features import held_out, labelled_sample
 SAMPLE_ROWS = 12_000
 #: A learnt term is in this share of toxic texts at least, and so many times as frequent there as elsewhere.
 LEAST_SHARE, LEAST_RATIO = 0.01, 12.0
+#: Texts with so many smallest word hashes in common are near copies; unrelated ones share a few at most.
+KIND_WORDS = 8
 STEM = 5
 NEAR = 5
 
@@ -143,11 +146,11 @@ def learnt_terms(sample: DataFrame) -> frozenset[str]:
     def terms(batch: pa.RecordBatch) -> list:
         words = [set(WORD.findall((t or "").lower())) for t in batch["text"].to_pylist()]
         stems = [{w[:STEM] + "*" for w in own if len(w) > STEM} for own in words]
-        # Near copies mostly have the same word of smallest hash; one of them speaks for all.
-        kinds = [min((crc32(w.encode()) for w in own), default=0) for own in words]
+        # Near copies mostly have the same words of smallest hash; one of them speaks for all.
+        kinds = [nsmallest(KIND_WORDS, (crc32(w.encode()) for w in own)) for own in words]
         return [kinds, [list(w | s) for w, s in zip(words, stems, strict=True)]]
 
-    texts = computed(sample.select("label", "text"), ["label"], "kind long, terms array<string>", lambda: terms)
+    texts = computed(sample.select("label", "text"), ["label"], "kind array<long>, terms array<string>", lambda: terms)
     texts = settle(texts.dropDuplicates(["label", "kind"]))
     terms_of = texts.select("label", F.explode("terms").alias("term"))
     sizes = dict(texts.groupBy("label").count().collect())
