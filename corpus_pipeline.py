@@ -38,8 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def set_mixing_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """How often to use each remaining document, so that languages get their target weights."""
-    return mixing.mix_to_targets(docs, mixing.fit_domains(docs, "lang"), LANGUAGE_MIX)
+    """The remaining documents with how often to use each (``copies``, 0 for not at all),
+    so that languages get their target weights."""
+    return mixing.with_mixing_rates(docs, mixing.fit_domains(docs, "lang"), LANGUAGE_MIX)
 
 
 STAGES = [

@@ -9,3 +9,5 @@ def test_stages_pass_documents_on(spark, odd):
     assert 0.5 * docs.count() < result.count() < docs.count()
     assert result.join(docs, "doc_id", "left_anti").count() == 0
     assert result.filter("rate < 0 OR copies < 0").count() == 0
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert result.filter("copies > 0 AND length(text) > 0").count() > 0

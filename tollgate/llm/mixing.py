@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.common import computed, settle
@@ -27,6 +27,7 @@ from tollgate.llm.features import softmax
 #: Labelled rows that the classifier is fitted on, at most.
 SAMPLE_ROWS = 10_000
 STEPS = 60
+MEMBER = ["doc_id", "source", "text_hash"]
 #: Largest difference from a target, as a share of all tokens, at which fitting ends.
 CLOSE = 1e-4
 
@@ -85,25 +86,30 @@ def _rates(p: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return rates
 
 
-def mix_to_targets(docs: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> DataFrame:
-    """(doc_id, source, n_tokens, domain, probabilities, rate, copies) for every row of ``docs``.
+def _measured(model: DomainClassifier, texts: list[str | None]) -> tuple[list[int], np.ndarray]:
+    """Tokens (words) and domain probabilities of each text."""
+    return [len((t or "").encode().split()) for t in texts], model.probabilities(texts)
 
-    ``targets`` gives domains their weights in the mix, in any unit; a domain
-    that it leaves out gets 0. The corpus keeps its number of tokens (words).
-    ``copies`` is the rate rounded up or down at random, by a hash of the row, so
-    that it is right on average. A target for a domain that no document belongs
-    to can't be met; the others then keep their weights, and if none is left all
-    rates stay 1. Null texts count as
-    empty, have no tokens and keep a rate like others of their probabilities."""
-    k = len(model.domains)
+
+def _copies(text_hash: Column) -> Column:
+    draw = F.pmod(F.xxhash64("doc_id", text_hash), F.lit(2**32)) / 2.0**32
+    return F.floor(F.col("rate") + draw).cast("int").alias("copies")
+
+
+def _members(docs: DataFrame, model: DomainClassifier) -> DataFrame:
+    """(doc_id, source, text_hash, n_tokens, p) of every row, written once for all steps."""
 
     def read(batch: pa.RecordBatch) -> list:
-        texts = batch["text"].to_pylist()
-        return [[len((t or "").encode().split()) for t in texts], list(model.probabilities(texts))]
+        tokens, p = _measured(model, batch["text"].to_pylist())
+        return [tokens, list(p)]
 
-    key = ["doc_id", "source", "text_hash"]
     rows = docs.select("doc_id", F.col("source").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
-    members = settle(computed(rows, key, "n_tokens long, p array<double>", lambda: read))
+    return settle(computed(rows, MEMBER, "n_tokens long, p array<double>", lambda: read))
+
+
+def _fit_steps(members: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> np.ndarray:
+    """The steps that lead from rates of 1 to those that meet ``targets``."""
+    k = len(model.domains)
 
     def totals(steps: np.ndarray) -> np.ndarray:
         """Expected tokens of each domain at the rates after ``steps``."""
@@ -129,14 +135,45 @@ def mix_to_targets(docs: DataFrame, model: DomainClassifier, targets: dict[str,
         # Scaled by each domain's tokens, the problem's curvature is at most 1, and so is the step.
         steps = np.vstack([steps, (at - wanted) / np.maximum(mass, 1e-9)])
         at = totals(steps)
+    return steps
+
+
+def mix_to_targets(docs: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> DataFrame:
+    """(doc_id, source, n_tokens, domain, probabilities, rate, copies) for every row of ``docs``.
+
+    ``targets`` gives domains their weights in the mix, in any unit; a domain
+    that it leaves out gets 0. The corpus keeps its number of tokens (words).
+    ``copies`` is the rate rounded up or down at random, by a hash of the row, so
+    that it is right on average. A target for a domain that no document belongs
+    to can't be met; the others then keep their weights, and if none is left all
+    rates stay 1. Null texts count as
+    empty, have no tokens and keep a rate like others of their probabilities."""
+    members = _members(docs, model)
+    steps = _fit_steps(members, model, targets)
 
     def rate(batch: pa.RecordBatch) -> list:
-        p = np.array(batch["p"].to_pylist()).reshape(-1, k)
+        p = np.array(batch["p"].to_pylist()).reshape(-1, len(model.domains))
         return [_rates(p, steps), [model.domains[i] for i in p.argmax(axis=1)]]
 
-    rated = computed(members, [*key, "n_tokens", "p"], "rate double, domain string", lambda: rate)
-    draw = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(2**32)) / 2.0**32
+    rated = computed(members, [*MEMBER, "n_tokens", "p"], "rate double, domain string", lambda: rate)
     return rated.select(
         "doc_id", "source", "n_tokens", "domain", F.col("p").alias("probabilities"), "rate",
-        F.floor(F.col("rate") + draw).cast("int").alias("copies"),
+        _copies(F.col("text_hash")),
     )
+
+
+def with_mixing_rates(docs: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> DataFrame:
+    """All rows and columns of ``docs``, then n_tokens, domain, probabilities, rate and
+    copies as ``mix_to_targets`` gives them; they replace columns of these names.
+
+    Texts are read and classified again at the end, so they are neither stored with
+    the probabilities nor joined to them."""
+    steps = _fit_steps(_members(docs, model), model, targets)
+    new = "n_tokens long, domain string, probabilities array<double>, rate double"
+    kept = [c for c in docs.columns if c not in ("n_tokens", "domain", "probabilities", "rate", "copies")]
+
+    def rate(batch: pa.RecordBatch) -> list:
+        tokens, p = _measured(model, batch["text"].to_pylist())
+        return [tokens, [model.domains[i] for i in p.argmax(axis=1)], list(p), _rates(p, steps)]
+
+    return computed(docs.select(kept), kept, new, lambda: rate).select("*", _copies(F.xxhash64("text")))
