@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm import (
+    alignment,
     decontamination,
+    embedding_dedup,
     fingerprints,
     html_text,
     line_dedup,
     mixing,
     quality,
     simhash,
+    spelling,
     token_counts,
     toxicity,
     url_filter,
@@ -33,6 +36,14 @@ URL_RULES = [
 LANGUAGE_MIX = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
 
+#: In one of so many (document, word) pairs a letter is left out, to see whether its word is found again.
+MISSPELT = 31
+
+
+def tokenizer(file: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which crawled pages may enter the corpus, by host and path rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -41,8 +52,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents under the 50k byte-level BPE vocabulary in TOKENIZER_DIR."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_counts.count_tokens(table(spark, tables_dir, "documents"), file)
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +96,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every crawled page."""
     return html_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near copies each embedding has, and which one of each group stays."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the 50k byte-level and the 32k piece vocabulary line up in each document."""
+    docs = table(spark, tables_dir, "documents")
+    return alignment.align_tokenizers(docs, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model"))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus's longer words, some misspelt on purpose, each with the usual spelling it is a variant of."""
+    return spelling.spelling_variants(table(spark, tables_dir, "documents"), MISSPELT)
