@@ -16,10 +16,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,12 +27,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import computed, settle
+from tollgate.llm.common import computed, in_parts, settle
 
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text that are aligned at a time, so that memory doesn't depend on a batch's size.
-CHARS = 2**20
 #: At most so many pairs are broadcast: each has at least this part of all (document, pair) rows.
 COMMON = 2**16
 #: An id pair is one number: A's id times this, plus B's id.
@@ -127,16 +123,6 @@ def _aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
-def _parts(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``CHARS`` characters or one longer text."""
-    part = [0, *(total // CHARS for total in accumulate(map(len, texts)))]
-    begin = 0
-    for i in range(1, len(texts) + 1):
-        if i == len(texts) or part[i] != part[begin]:
-            yield texts[begin:i]
-            begin = i
-
-
 def token_links(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with its numbers of tokens, groups and links, the groups'
     hash, and its linked id pairs: ``codes`` and how many ``times`` each is linked."""
@@ -147,7 +133,7 @@ def token_links(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
         aligner = _aligner(*files.value)
 
         def align(batch: pa.RecordBatch) -> list:
-            found = [x for part in _parts([t or "" for t in batch["text"].to_pylist()]) for x in aligner.align(part)]
+            found = [x for part in in_parts([t or "" for t in batch["text"].to_pylist()]) for x in aligner.align(part)]
             columns = [list(c) for c in zip(*found, strict=True)] or [[]] * 7
             columns[4] = [sha256(t.encode()).hexdigest() if t else "" for t in columns[4]]
             return columns

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+#: Characters of text that Python works on at a time, so that its memory doesn't depend on a batch's size.
+CHARS = 2**20
+
+
+def in_parts(texts: list[str], chars: int = CHARS) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of up to ``chars`` characters and one more text."""
+    before = [0, *accumulate(map(len, texts))]
+    begin = 0
+    for i in range(1, len(texts) + 1):
+        if i == len(texts) or before[i] // chars != before[begin] // chars:
+            yield texts[begin:i]
+            begin = i
+
+
 def computed(
     df: DataFrame, keep: list[str], new: str, compute: Callable[[], Callable[[pa.RecordBatch], list]]
 ) -> DataFrame:

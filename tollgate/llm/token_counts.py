@@ -2,28 +2,34 @@
 
 Most pieces of ordinary text are tokens by themselves. The driver proves once
 which vocabulary strings the tokenizer encodes as exactly one token; tasks
-split texts into pieces, count those strings directly and have the tokenizer
-merge only the remaining pieces, each distinct piece once.
+split words into pieces, count those strings directly and merge only the
+remaining pieces. A worker process remembers the counts of the
+words that it has seen.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tollgate.llm.common import computed
+from tollgate.llm.common import computed, in_parts
 
 #: How byte-level BPE splits a text into pieces that merges never cross.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct merged pieces that a task remembers; beyond it, it starts anew.
-REMEMBERED = 500_000
+#: Pieces never reach over a place where a space follows other characters than white space.
+WORDS = re.compile(r"(?<=\S)(?= )")
+#: Characters of distinct words whose counts a worker process remembers; beyond it, it starts anew.
+REMEMBERED = 2**23
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -36,35 +42,56 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(t for t, e in zip(texts, encoded, strict=True) if len(e.ids) == 1)
 
 
+def merge_ranks(definition: str) -> dict[bytes, int]:
+    """The tokens that merges build, as bytes, in the order of the merges; single bytes come first.
+
+    Byte-level vocabularies write printable bytes as themselves and number the others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes([b]): b for b in range(256)}
+    for pair in json.loads(definition)["model"]["merges"]:
+        text = "".join(pair.split(" ") if isinstance(pair, str) else pair)
+        ranks.setdefault(bytes(byte[c] for c in text), len(ranks))
+    return ranks
+
+
 class TokenCounter:
     """Counts tokens of texts exactly as the tokenizer in ``definition`` (its JSON text) would."""
 
     def __init__(self, definition: str, whole: frozenset[str]):
-        self.tokenizer = Tokenizer.from_str(definition)
+        # Its pattern takes all that it is given as one piece.
+        self.merging = tiktoken.Encoding("merges", pat_str=r"[\s\S]+", mergeable_ranks=merge_ranks(definition), special_tokens={})
         self.whole = whole
         special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.merged: dict[str, int] = {}
-
-    def _count_merged(self, rest: list[str]) -> int:
-        new = [p for p in dict.fromkeys(rest) if p not in self.merged]
-        if new:
-            if len(self.merged) > REMEMBERED:
-                self.merged.clear()
-                new = list(dict.fromkeys(rest))
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.merged.update((p, len(e.ids)) for p, e in zip(new, encoded, strict=True))
-        return sum(map(self.merged.__getitem__, rest))
-
-    def count(self, text: str) -> int:
+        self.known: dict[str, int] = {}
+        self.room = REMEMBERED
+
+    def _learn(self, words: set[str]) -> None:
+        """Count the tokens of new words: pieces that are tokens directly, each other piece by its merges."""
+        whole, merge = self.whole, self.merging.encode_ordinary
+        for word in words:
+            self.known[word] = sum(1 if p in whole else len(merge(p)) for p in PIECES.findall(word))
+        self.room -= sum(map(len, words))
+
+    def count(self, texts: list[str]) -> list[int]:
         # A special token's text is one token and ends the piece before it.
-        parts = self.special.split(text) if self.special else [text]
-        total = len(parts) - 1
-        for part in parts:
-            pieces = PIECES.findall(part)
-            rest = [p for p in pieces if p not in self.whole]
-            total += len(pieces) - len(rest) + (self._count_merged(rest) if rest else 0)
-        return total
+        parts = [self.special.split(t) if self.special else [t] for t in texts]
+        words = [[w for part in p for w in WORDS.split(part)] for p in parts]
+        new = set().union(*words).difference(self.known)
+        if self.room <= 0:
+            self.known.clear()
+            self.room = REMEMBERED
+            new = set().union(*words)
+        self._learn(new)
+        return [len(p) - 1 + sum(map(self.known.__getitem__, w)) for p, w in zip(parts, words, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _counter(definition: str, whole: frozenset[str]) -> TokenCounter:
+    """One counter for all tasks of a worker process, so that they share what it remembers."""
+    return TokenCounter(definition, whole)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
@@ -80,11 +107,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     shared = spark.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))
 
     def counting():
-        counter = TokenCounter(*shared.value)
+        counter = _counter(*shared.value)
 
         def counts(batch: pa.RecordBatch) -> list:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            tokens = list(map(counter.count, texts))
+            tokens = [n for part in in_parts(texts) for n in counter.count(part)]
             return [[len(t.encode()) for t in texts], tokens, [n > limit for n in tokens]]
 
         return counts
