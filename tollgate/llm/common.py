@@ -43,6 +43,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def hash_share(rows: int, wanted: int, *by: Column) -> Column:
+    """Whether a row is one of about ``wanted`` out of ``rows``: those with small hashes of ``by``.
+
+    Each task decides for its own rows, so what reaches the driver doesn't grow with the number of tasks."""
+    return F.pmod(F.xxhash64(*by), F.lit(2**32)) < int(2**32 * min(1.0, wanted / max(1, rows)))
+
+
 #: Characters of text that Python works on at a time, so that its memory doesn't depend on a batch's size.
 CHARS = 2**20
 

@@ -92,7 +92,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ids, sorted as text and joined by commas), contaminated. An item shorter than
     a window is one window; null and empty texts have no words. Repeated items
     count once; an item without an id marks words but is not counted."""
-    windows = settle(sought_windows(benchmark))
+    each = ["size", "shingle", "offset", "window", "n_window"]
+    windows = sought_windows(benchmark).groupBy(*each).agg(F.collect_set("item_id").alias("items"))
+    windows = settle(windows.withColumn("sought", F.monotonically_increasing_id()))
     # Places in the bitmap, so at most FILTER_BITS numbers reach the driver, by size of shingle.
     bit = F.pmod("shingle", F.lit(FILTER_BITS)).cast("int")
     maps: dict[int, np.ndarray] = {}
@@ -125,15 +127,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = (
         read.filter(F.size("places") > 0)
         .select("row", "n_words", F.inline("places"))
-        .join(windows, ["size", "shingle"])
+        .join(windows.drop("items"), ["size", "shingle"])
         .filter((begin >= 0) & (begin + F.col("n_window") <= F.col("n_words")))
         .filter(F.array_join(inside, " ") == F.col("window"))
         .groupBy("row")
         .agg(
-            F.collect_set("item_id").alias("items"),
+            F.collect_set("sought").alias("found"),
             F.collect_set(F.struct(begin.alias("begin"), F.col("n_window").alias("n"))).alias("spans"),
         )
     )
+    # A window that many items share is one row in the search; its items follow once per document.
+    items = (
+        hits.select("row", F.explode("found").alias("sought"))
+        .join(windows.select("sought", "items"), "sought")
+        .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    )
+    hits = hits.join(items, "row")
     hit_words = F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["begin"] + s["n"] - 1)))
     ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     n_hit = F.coalesce(F.size(F.array_distinct(hit_words)), F.lit(0)).cast("long")

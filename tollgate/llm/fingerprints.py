@@ -24,8 +24,9 @@ from tollgate.llm.ordered import with_neighbours
 
 WORDS = 3
 KEPT = 64
-#: An element is one long: the upper bits of its hash, then its place in the text.
-PLACE_BITS = 24
+#: An element is one long: the upper bits of its hash, then its place in the text. A text has
+#: up to 2^31 bytes, so it can't have more words than these bits can number.
+PLACE_BITS = 30
 PLACE = 2**PLACE_BITS - 1
 
 
@@ -88,6 +89,16 @@ def _numbered(s: Column) -> Column:
     return F.concat(kept, bound(repeats, renumbered))
 
 
+def _pairs(smallest: Column) -> Column:
+    """Hashes of each selected element together with the one that follows it in the text."""
+    # Place first, then the hash: sorting brings the elements back in text order.
+    in_text = F.sort_array(F.transform(F.filter(smallest, lambda x: x != GONE), lambda x: F.shiftleft(
+        x.bitwiseAND(F.lit(PLACE)), 63 - PLACE_BITS
+    ).bitwiseOR(F.shiftrightunsigned(x, PLACE_BITS + 1))))
+    only_hash = F.transform(in_text, lambda x: x.bitwiseAND(F.lit(2 ** (63 - PLACE_BITS) - 1)))
+    return bound(only_hash, lambda e: F.zip_with(e, F.slice(e, 2, KEPT), lambda x, y: F.xxhash64(x, y)))
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """``df`` with the pair hashes of column ``text`` as the array ``name``.
 
@@ -100,18 +111,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         plain: F.size(F.array_distinct(runs)) == F.size(runs),
     })
     elements = F.when(F.col(plain), F.col(ordered)).otherwise(F.sort_array(bound(F.col(ordered), _numbered)))
-
-    def pairs(smallest: Column) -> Column:
-        # Place first, then the hash: sorting brings the elements back in text order.
-        in_text = F.sort_array(F.transform(F.filter(smallest, lambda x: x != GONE), lambda x: F.shiftleft(
-            x.bitwiseAND(F.lit(PLACE)), 63 - PLACE_BITS
-        ).bitwiseOR(F.shiftrightunsigned(x, PLACE_BITS + 1))))
-        only_hash = F.transform(in_text, lambda x: x.bitwiseAND(F.lit(2 ** (63 - PLACE_BITS) - 1)))
-        return bound(only_hash, lambda e: F.zip_with(
-            e, F.slice(e, 2, KEPT), lambda x, y: F.xxhash64(x, y)
-        ))
-
-    found = bound(F.slice(elements, 1, KEPT), pairs)
+    found = bound(F.slice(elements, 1, KEPT), _pairs)
     empty = F.array().cast("array<bigint>")
     return df.withColumn(name, F.when(F.length(text) > 0, found).otherwise(empty)).drop(runs, ordered, plain)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.llm.common import settle
+
 #: Sketches have 2^LOG_SIZE registers: a standard error of 1.6%.
 LOG_SIZE = 12
 #: Estimates this near the threshold, as a share of it, are checked: over three standard errors.
@@ -48,7 +50,9 @@ def widespread_lines(lines: DataFrame, sites: int | Column) -> DataFrame:
     )
     least = F.col("least")
     margin = F.greatest(F.lit(1.0), MARGIN * least)
-    near = spread.filter((F.col("n") >= least) & (F.abs(F.col("estimate") - least) <= margin))
+    # Written out: these few lines are joined with all lines, and Spark can split such a join where one line is very common.
+    spread = settle(spread.filter((F.col("n") >= least) & (F.col("estimate") >= least - margin)))
+    near = spread.filter(F.col("estimate") <= least + margin)
     exact = (
         lines.join(near.select("h1", "h2"), ["h1", "h2"], "left_semi")
         .groupBy("h1", "h2", "site").agg(F.lit(1).alias("one"))
@@ -70,7 +74,7 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", sites: int = 5) ->
     columns are untouched.
     """
     lines = _lines(docs, site, sites)
-    wide = widespread_lines(lines, F.col("needed"))
+    wide = settle(widespread_lines(lines, F.col("needed")))
     cut = (
         lines.join(wide, ["h1", "h2"])
         .filter(~F.struct("doc_id", "text_hash", "at").eqNullSafe(F.col("first")))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import computed, settle
+from tollgate.llm.common import computed, hash_share, settle
 from tollgate.llm.features import softmax
 
 #: Labelled rows that the classifier is fitted on, at most.
@@ -63,19 +63,20 @@ class DomainClassifier:
 
 def fit_domains(labelled: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DomainClassifier:
     """A classifier from at most ``rows`` rows of ``labelled`` (doc_id, text and the
-    column ``label``): those whose doc_ids have the smallest hashes."""
+    column ``label``), chosen by a hash of doc_id."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "x": [profile(t) for t in batch["text"]]})
 
-    found = labelled.filter(F.col(label).isNotNull()).select(
-        F.col(label).cast("string").alias("label"), "text", F.xxhash64("doc_id").alias("h")
-    )
-    cut = found.select("h").orderBy("h").limit(rows).agg(F.max("h")).first()[0]
-    if cut is None:  # nothing to learn from: one domain without a name
+    found = labelled.filter(F.col(label).isNotNull())
+    n = found.count()
+    if not n:  # nothing to learn from: one domain without a name
         return DomainClassifier([""], np.zeros((257, 1)))
-    sample = found.filter(F.col("h") <= cut).mapInPandas(read, "label string, x array<double>").limit(rows).toPandas()
+    # A few less than ``rows``, so that chance doesn't lead beyond it.
+    wanted = rows if n <= rows else rows - 4 * int(rows**0.5)
+    chosen = found.filter(hash_share(n, wanted, F.col("doc_id"))).select(F.col(label).cast("string").alias("label"), "text")
+    sample = chosen.mapInPandas(read, "label string, x array<double>").limit(rows).toPandas()
     return DomainClassifier.fit(np.array(sample["x"].tolist()), sample["label"].tolist())
 
 

@@ -1,8 +1,8 @@
 """Total order without a single-task sort: rows are dealt into key ranges of
 about equal size, and each row can see its neighbours across range borders.
 
-Split points come from a bounded, hash-chosen sample of keys. They only
-balance the ranges; no result depends on them.
+Split points come from a sample of keys, chosen by a hash, whose size depends
+on the number of ranges alone. They only balance the ranges; no result depends on them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import shuffle_partitions
+from tollgate.llm.common import hash_share, shuffle_partitions
 
 #: Sampled keys per range: enough for ranges within about a third of the mean size.
 KEYS_PER_RANGE = 32
@@ -20,8 +20,8 @@ KEYS_PER_RANGE = 32
 
 def split_points(df: DataFrame, key: Column, ranges: int) -> list[str]:
     """At most ``ranges - 1`` increasing text keys that cut ``df`` into ranges of similar size."""
-    keys = df.select(key.alias("k"), F.xxhash64(key, F.monotonically_increasing_id()).alias("h"))
-    sample = sorted(r["k"] for r in keys.orderBy("h").limit(KEYS_PER_RANGE * ranges).collect())
+    chosen = hash_share(df.count(), KEYS_PER_RANGE * ranges, F.col("k"), F.monotonically_increasing_id())
+    sample = sorted(r["k"] for r in df.select(key.alias("k")).filter(chosen).collect())
     cuts = {sample[len(sample) * i // ranges] for i in range(1, ranges)} if sample else set()
     return sorted(cuts)
 

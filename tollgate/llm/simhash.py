@@ -135,14 +135,16 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     copies share a fingerprint and enter the search once."""
     marked = settle(with_simhash(docs, words))
     distinct = settle(marked.groupBy("bits").agg(F.min("doc_id").alias("least_id")))
-    variants = distinct.select("bits").mapInArrow(_variants, "value long, bits long")
-    sorted_values = variants.repartition(2 * shuffle_partitions(docs.sparkSession), "value").sortWithinPartitions("value")
+    parts = 2 * shuffle_partitions(docs.sparkSession)
+    variants = distinct.select("bits").repartition(parts).mapInArrow(_variants, "value long, bits long")
+    sorted_values = variants.repartition(parts, "value").sortWithinPartitions("value")
     linked = components(sorted_values.mapInArrow(_links, "a long, b long"), "a", "b")
     linked = linked.select(F.col("node").alias("bits"), F.col("root").alias("group"))
     ids = linked.join(distinct, "bits").groupBy("group").agg(F.min("least_id").alias("group_id"))
-    groups = distinct.join(linked.join(ids, "group"), "bits", "left").select(
+    # Written out, so that Spark can split the join with all rows where many share a fingerprint.
+    groups = settle(distinct.join(linked.join(ids, "group"), "bits", "left").select(
         "bits", F.coalesce("group", "bits").alias("group"), F.coalesce("group_id", "least_id").alias("component_id")
-    )
+    ))
     return marked.join(groups, "bits").select("doc_id", *KEY, "bits", "group", "component_id")
 
 
