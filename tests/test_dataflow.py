@@ -58,6 +58,25 @@ def test_run_writes_and_counts(spark, landed, scratch):
     assert "ingestion_dt" not in ko.columns and ko.count() == 3
 
 
+def test_two_json_outputs_are_written_in_one_pass(spark, landed, scratch, monkeypatch):
+    from tollgate.plans import dataflow
+
+    passes = []
+    monkeypatch.setattr(dataflow, "write_sink", lambda *a: passes.append(a))
+    s = spec(landed, scratch)
+    s["sinks"][1]["format"] = "JSON"
+    for _ in range(2):  # the second run replaces both outputs
+        result = Dataflow(spark, s, CLOCK).run()
+        assert (result.counts["validation"].ok_rows, result.counts["validation"].ko_rows) == (1, 3)
+        ok, ko = (spark.read.json(f"{scratch}/{side}") for side in ("ok", "ko"))
+        assert sorted(ok.columns) == ["driver_age", "ingestion_dt", "plate_number", "policy_number"]
+        assert ok.count() == 1 and ko.count() == 3 and "ingestion_dt" not in ko.columns
+    assert not passes and sorted(os.listdir(scratch)) == ["ko", "landing", "ok"]
+    s["transformations"][0]["params"]["validations"] = [{"field": "driver_age", "validations": []}]
+    Dataflow(spark, s, CLOCK).run()
+    assert spark.read.json(f"{scratch}/ok").count() == 4 and not spark.read.text(f"{scratch}/ko").count()
+
+
 def test_counts_without_sinks(spark, landed, scratch):
     result = Dataflow(spark, spec(landed, scratch, sinks=[]), CLOCK).run()
     assert (result.counts["validation"].ok_rows, result.counts["validation"].ko_rows) == (1, 3)

@@ -27,7 +27,8 @@ or field-function names, unknown inputs, bad formats or save modes, and
 overwrites of the dataflow's own sources all fail first. Building the
 transformations is lazy; the sinks are the only actions, and each validation
 step's accepted/rejected counts are observed during those writes instead of
-costing extra passes over the input. Each write scans the input with its own
+costing extra passes over the input. Where the two outcomes of a step go to one
+JSON sink each, both are written in one pass. Any other write scans the input with its own
 filter, which reaches the scan where nothing is observed; no input is cached.
 """
 
@@ -35,9 +36,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.errors import ConfigError
@@ -45,7 +46,7 @@ from tollgate.functions.clock import RunClock
 from tollgate.functions.rules import RuleRegistry, default_registry
 from tollgate.operators.fields import FIELD_FUNCTIONS, FieldFn, add_fields, field_columns
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
-from tollgate.sinks.writers import SinkSpec, write_sink
+from tollgate.sinks.writers import SinkSpec, can_share_a_write, write_sink, write_split
 from tollgate.sources.readers import normalize_format, read_source
 
 TRANSFORMATION_TYPES = ("validate_fields", "add_fields")
@@ -76,6 +77,18 @@ class DataflowResult:
     counts: dict[str, StepCounts] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Route:
+    """A dataset that holds one outcome of a validation step, plus fields ``added`` since.
+
+    ``rows`` has both outcomes of the step."""
+
+    step: str
+    accepted: bool
+    rows: DataFrame
+    added: Mapping[str, Column] = field(default_factory=dict)
+
+
 class Dataflow:
     """One declared dataflow, checked on construction and run by :meth:`run`.
 
@@ -174,6 +187,7 @@ class Dataflow:
             data[name] = read_source(self.spark, path, fmt, options, schema)
             lineage[name] = set()
         handles: dict[str, tuple] = {}
+        self._routes: dict[str, Route] = {}
         for name, kind, source, arg in self._steps:
             df = data[source]
             if kind == "validate_fields":
@@ -193,15 +207,51 @@ class Dataflow:
                 for suffix in ("_ok", "_ko"):
                     lineage[f"{name}{suffix}"] = lineage[source] | ({name} if suffix == counted else set())
                 handles[name] = (obs, validator, df)
+                for side in (True, False):
+                    self._routes[f"{name}_{'ok' if side else 'ko'}"] = Route(name, side, observed.select(*keep, ACCEPTED_COLUMN, ERROR_COLUMN))
             else:
                 data[name] = add_fields(df, arg, self.clock, self.field_functions)
                 lineage[name] = set(lineage[source])
+                if source in self._routes:
+                    route = self._routes[source]
+                    added = field_columns(arg, self.clock, self.field_functions)
+                    self._routes[name] = replace(route, added={**route.added, **added})
         return data, lineage, handles
 
+    def _shared_writes(self) -> dict[int, tuple | None]:
+        """The sinks, by place, that are written in one pass with another: what to
+        write at the first of the two, None at the second."""
+        of_step: dict[str, list[int]] = {}
+        for i, (_label, source, _spec) in enumerate(self._sinks):
+            if source in self._routes:
+                of_step.setdefault(self._routes[source].step, []).append(i)
+        out: dict[int, tuple | None] = {}
+        for places in of_step.values():
+            routes = [self._routes[self._sinks[i][1]] for i in places]
+            specs = [self._sinks[i][2] for i in places]
+            if sorted(r.accepted for r in routes) != [False, True] or not can_share_a_write(self.spark, specs):
+                continue
+            rows = routes[0].rows
+            # A field that is added to one side only keeps its own value, or none, on the other.
+            if any(n.lower() in map(str.lower, rows.columns) for r in routes for n in r.added):
+                continue
+            for name in {n: None for r in routes for n in r.added}:
+                values = [F.when(F.col(ACCEPTED_COLUMN) == r.accepted, r.added[name]) for r in routes if name in r.added]
+                rows = rows.withColumn(name, F.coalesce(*values))
+            out[places[0]] = (rows, ACCEPTED_COLUMN, {r.accepted: s for r, s in zip(routes, specs, strict=True)})
+            out[places[1]] = None
+        return out
+
     def run(self) -> DataflowResult:
         data, lineage, handles = self.build()
         observed: set[str] = set()
-        for _label, source, spec in self._sinks:
+        shared = self._shared_writes()
+        for i, (_label, source, spec) in enumerate(self._sinks):
+            if i in shared:
+                if shared[i]:
+                    write_split(*shared[i])
+                    observed |= lineage[source] | {self._routes[source].step}
+                continue
             write_sink(data[source], spec)
             observed |= lineage[source]
         counts = {}

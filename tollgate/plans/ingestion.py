@@ -3,7 +3,7 @@ write accepted rows stamped with the ingestion time and rejected rows with
 every reason, and report the counts.
 
 Each job is a declared dataflow (see :mod:`tollgate.plans.dataflow`): one
-narrow stage per output -- scan, checks, filter, write -- with no shuffle.
+narrow stage -- scan, checks, write -- that serves both outputs, with no shuffle.
 Outputs are replaced on every run, each only when its successor is complete, so
 a rerun after a stopped or failed run gives exactly the output of one clean run.
 """
@@ -142,7 +142,8 @@ def _ingest_table(
     checks = declared_checks(specs(spark, tables_dir), dataflow)
     source = table_source(tables_dir, table)
     schema = spark.read.parquet(source["path"]).schema
-    run = run_ingestion(spark, source, checks, job_folder(spark, job, tables_dir), clock,
+    # JSON Lines, as the records came: both outputs are then written in one pass over the input.
+    run = run_ingestion(spark, source, checks, job_folder(spark, job, tables_dir), clock, "JSON",
                         name=dataflow, stamp_rejected=stamp_rejected)
     return run, schema
 

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,8 +121,10 @@ def _writer(df: DataFrame, spec: SinkSpec):
     return df.write.mode(spec.mode).options(**opts)
 
 
-def _save(df: DataFrame, spec: SinkSpec, path: str) -> None:
+def _save(df: DataFrame, spec: SinkSpec, path: str, by: str | None = None) -> None:
     w = _writer(df, spec)
+    if by:
+        w = w.partitionBy(by)
     if spec.fmt == "JSON":
         w.json(path)
     elif spec.fmt == "CSV":
@@ -141,28 +143,74 @@ def _save(df: DataFrame, spec: SinkSpec, path: str) -> None:
 def _replace(df: DataFrame, spec: SinkSpec, path: str) -> None:
     """Write ``df`` beside ``path``, then put its files in the place of the earlier ones."""
     spark = df.sparkSession
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-    target = new_path(path)
-    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(target):
+    new_path, fs = _files(spark, path)
+    if not fs.exists(new_path(path)):
         _save(df, spec, path)
         return
     staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    _stage(df, spec, staged)
+    _publish(spark, staged, path)
+    fs.delete(new_path(staged), True)
+
+
+def _files(spark: SparkSession, path: str):
+    """Hadoop's Path class and the file system that holds ``path``."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    return new_path, new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _stage(df: DataFrame, spec: SinkSpec, staged: str, by: str | None = None) -> None:
+    """Write ``df`` to the new folder ``staged``, and leave none behind if that fails."""
     try:
-        _save(df, replace(spec, mode="error"), staged)
+        _save(df, replace(spec, mode="error"), staged, by)
     except Exception:
+        new_path, fs = _files(df.sparkSession, staged)
         fs.delete(new_path(staged), True)
         raise
-    # From here on the staged folder is complete. It is removed only once all its files have
-    # moved, so a stop on the way leaves the new output there in full or in two parts.
+
+
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Put the files of the complete folder ``staged``, none if it isn't there, in the place of those in ``path``.
+
+    Whoever calls this removes ``staged`` only once all its files have moved, so a
+    stop on the way leaves the new output there in full or in two parts."""
+    new_path, fs = _files(spark, path)
+    target, source = new_path(path), new_path(staged)
     # Spark's own overwrite empties the folder; its one empty file goes, the staged files come.
     spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
+    if not fs.exists(source):
+        return
     for made in fs.listStatus(target):
         fs.delete(made.getPath(), False)
-    files = sorted((f.getPath() for f in fs.listStatus(new_path(staged))), key=lambda p: p.getName() == "_SUCCESS")
+    files = sorted((f.getPath() for f in fs.listStatus(source)), key=lambda p: p.getName() == "_SUCCESS")
     for file in files:
         if not fs.rename(file, new_path(target, file.getName())):
             raise OSError(f"Could not move {file} to {path}; the complete output is in {staged} and {path}")
+
+
+def can_share_a_write(spark: SparkSession, specs: Iterable[SinkSpec]) -> bool:
+    """Whether :func:`write_split` can write these sinks: JSON Lines alike in all but
+    their one folder, each replaced, on one file system.
+
+    Only JSON Lines leave out null fields, so that each output has just its own."""
+    specs = list(specs)
+    kinds = {(s.fmt, s.mode, s.single_file, str(sorted(s.options.items())), len(s.paths)) for s in specs}
+    stores = {str(_files(spark, s.paths[0])[1].getUri()) for s in specs}
+    return len(kinds) == len(stores) == 1 and (specs[0].fmt, specs[0].mode, specs[0].single_file) == ("JSON", "overwrite", False) \
+        and len(specs[0].paths) == 1
+
+
+def write_split(df: DataFrame, by: str, sinks: Mapping[bool, SinkSpec]) -> None:
+    """Write the rows of ``df`` to several sinks in one pass: each to the one that ``sinks`` names for its value of ``by``.
+
+    All rows are written beside the outputs first; these are replaced once everything is there."""
+    spark = df.sparkSession
+    spec = next(iter(sinks.values()))
+    staged = f"{spec.paths[0].rstrip('/')}.new-{uuid.uuid4().hex}"
+    _stage(df, spec, staged, by)
+    for value, sink in sinks.items():
+        _publish(spark, f"{staged}/{by}={str(value).lower()}", sink.paths[0])
+    new_path, fs = _files(spark, staged)
     fs.delete(new_path(staged), True)
 
 

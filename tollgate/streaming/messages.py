@@ -106,43 +106,24 @@ def routed_messages(stream: DataFrame, v: Validator) -> DataFrame:
     return v.route(with_policy(stream), ACCEPTED_COLUMN)
 
 
-def _route_batch_writer(accepted: str, dead_letter: str, columns: list[str]):
-    """foreachBatch sink writing one micro-batch to both outputs, each under the
-    batch's own partition. Each write reads the batch with its own filter."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.filter(F.col(ACCEPTED_COLUMN)).select(*columns), batch_id, accepted)
-        _write_batch(batch.filter(~F.col(ACCEPTED_COLUMN)).select(*columns, ERROR_COLUMN), batch_id, dead_letter)
-
-    return write_batch
-
-
 def policy_stream_ingestion(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """Validate each submission and append it to the accepted sink or to the
-    dead-letter sink. Progress lives in the checkpoint, and each micro-batch
-    is written idempotently, so a restart neither loses nor repeats a
-    message. Returns both sinks as one table."""
+    dead-letter sink, the folders ``accepted=true`` and ``accepted=false`` of one table.
+
+    Each micro-batch is read, checked and written in one pass, under its own
+    ``batch_id``, so a replay replaces its files; progress lives in the checkpoint. A restart
+    neither loses nor repeats a message. Returns both sinks as one table."""
     v = validator_for(spark, tables_dir, POLICY_STREAM, clock)
     out = job_folder(spark, "policy_stream_ingestion", tables_dir)
-    cols = ["msg_offset", *POLICY_COLUMNS]
-    routed_stream = routed_messages(log_stream(spark, tables_dir), v).select(*cols, ACCEPTED_COLUMN, ERROR_COLUMN)
+    cols = ["msg_offset", *POLICY_COLUMNS, ACCEPTED_COLUMN, ERROR_COLUMN]
+    routed_stream = routed_messages(log_stream(spark, tables_dir), v).select(*cols)
     _run_batches(
-        routed_stream, _route_batch_writer(f"{out}/accepted", f"{out}/dead_letter", cols), f"{out}/_checkpoints"
+        routed_stream,
+        lambda batch, batch_id: _write_batch(batch, batch_id, f"{out}/routed", ACCEPTED_COLUMN),
+        f"{out}/_checkpoints",
     )
-    return read_routed_sinks(spark, out, routed_stream.schema, cols)
-
-
-def read_routed_sinks(spark: SparkSession, out: str, schema: T.StructType, cols: list[str]) -> DataFrame:
-    """Accepted and dead-letter outputs of :func:`policy_stream_ingestion` as
-    one table with ``accepted`` and the error map."""
-    batch = T.StructField("batch_id", T.LongType())
-    ok_schema = T.StructType([*[schema[c] for c in cols], batch])
-    ko_schema = T.StructType([*[schema[c] for c in cols], schema[ERROR_COLUMN], batch])
-    ok = read_parquet_or_empty(spark, f"{out}/accepted", ok_schema)
-    ko = read_parquet_or_empty(spark, f"{out}/dead_letter", ko_schema)
-    errors_type = schema[ERROR_COLUMN].dataType
-    return ok.select(*cols, F.lit(True).alias(ACCEPTED_COLUMN), F.lit(None).cast(errors_type).alias(ERROR_COLUMN)) \
-        .unionByName(ko.select(*cols, F.lit(False).alias(ACCEPTED_COLUMN), ERROR_COLUMN))
+    stored = T.StructType([*routed_stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    return read_parquet_or_empty(spark, f"{out}/routed", stored).select(*cols)
 
 
 def stream_dead_letter(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
@@ -176,12 +157,12 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str, max_lag_seconds:
 # -- update-mode results kept as an idempotent change log ----------------------------
 
 
-def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows to its own ``batch_id`` partition, overwritten
+def _write_batch(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
+    """Write one micro-batch's rows to its own ``batch_id`` partition (within one for each value of ``by``), overwritten
     on replay, so a restarted batch replaces its rows instead of adding them again."""
     (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*by, "batch_id").parquet(path))
 
 
 def _run_batches(df: DataFrame, write_batch, checkpoint: str, output_mode: str = "append") -> None:
