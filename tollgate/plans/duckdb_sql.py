@@ -337,3 +337,36 @@ SELECT plate_number, len(list_distinct(flatten(list(policies)))) AS policies, mi
        CAST(sum(epoch(u) - epoch(t)) AS BIGINT) AS overlap_seconds
 FROM held WHERE len(policies) >= 2 GROUP BY plate_number
 """
+
+PREMIUM_OUTLIERS_SQL = f"""
+WITH x AS (SELECT *, ln(price) AS x FROM {RECORDS_FLAGGED} WHERE NOT ko AND NOT isnan(price)),
+m AS (SELECT *, median(x) OVER (PARTITION BY coverage_type, variant) AS m FROM x),
+s AS (SELECT *, median(abs(x - m)) OVER (PARTITION BY coverage_type, variant) AS s FROM m)
+SELECT source_file, policy_number, plate_number, coverage_type, variant, price, exp(m) AS typical_price,
+       CASE WHEN s > 0 THEN (x - m) / s END AS deviation
+FROM s WHERE abs(x - m) > 5 * s
+"""
+
+PREMIUM_DEVELOPMENT_SQL = f"""
+WITH ok AS (SELECT * FROM {RECORDS_FLAGGED} WHERE NOT ko),
+ends AS (SELECT unnest(generate_series(date_trunc('month', min(file_modified_at)) + INTERVAL 1 MONTH,
+                                       date_trunc('month', max(file_modified_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS t FROM ok),
+known AS (
+  SELECT t, price, policy_start_date FROM ok JOIN ends ON file_modified_at < t
+  QUALIFY row_number() OVER (
+    PARTITION BY t, policy_number, plate_number
+    ORDER BY file_modified_at DESC, source_file DESC, policy_start_date DESC, policy_end_date DESC, price DESC,
+             coverage_type DESC, variant DESC) = 1)
+SELECT CAST(t AS DATE) AS known_at, CAST(policy_start_date[:7] || '-01' AS DATE) AS start_month,
+       count(*) AS policies, sum(price) AS premium
+FROM known GROUP BY ALL
+"""
+
+LINKED_POLICIES_SQL = f"""
+WITH RECURSIVE held AS (SELECT DISTINCT policy_number AS p, plate_number AS v FROM {RECORDS_FLAGGED} WHERE NOT ko),
+links AS (SELECT DISTINCT a.p AS a, b.p AS b FROM held a JOIN held b USING (v) WHERE a.p <> b.p),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+root AS (SELECT a AS p, min(b) AS root FROM reach GROUP BY a)
+SELECT p AS policy_number, root AS group_id, count(*) OVER (PARTITION BY root) AS group_policies, vehicles AS group_vehicles
+FROM root JOIN (SELECT root, count(DISTINCT v) AS vehicles FROM root JOIN held USING (p) GROUP BY root) USING (root)
+"""
