@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import KEY, computed, row_key, settle
+from tollgate.llm.common import KEY, computed, row_key
+from tollgate.workspace import settle
 
 WINDOW = 10
 SHINGLE = 5

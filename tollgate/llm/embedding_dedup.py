@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import computed, settle, shuffle_partitions
-from tollgate.llm.components import components
+from tollgate.llm.common import computed, shuffle_partitions
+from tollgate.operators.linked import components
+from tollgate.workspace import settle
 
 COSINE = 0.95
 #: With these, 99.6% of the pairs at a cosine of exactly 0.95 meet, and practically all from 0.96 on.

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import computed, hash_share, settle
+from tollgate.llm.common import computed, hash_share
 from tollgate.llm.features import softmax
+from tollgate.workspace import settle
 
 #: Labelled rows that the classifier is fitted on, at most.
 SAMPLE_ROWS = 10_000

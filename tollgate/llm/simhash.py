@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tollgate.llm.common import KEY, computed, row_key, settle, shuffle_partitions
-from tollgate.llm.components import components
+from tollgate.llm.common import KEY, computed, row_key, shuffle_partitions
+from tollgate.operators.linked import components
+from tollgate.workspace import settle
 
 RADIUS = 3
 BLOCKS = 3
