@@ -32,6 +32,8 @@ from tollgate.workspace import settle
 
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of text that are aligned at a time; each takes some hundred bytes meanwhile.
+CHARS = 2**18
 #: At most so many pairs are broadcast: each has at least this part of all (document, pair) rows.
 COMMON = 2**16
 #: An id pair is one number: A's id times this, plus B's id.
@@ -73,7 +75,7 @@ class Aligner:
         return a, b
 
     def align(self, texts: list[str]) -> list[tuple]:
-        """(n_a, n_b, n_groups, n_links, groups, codes, times) of each text."""
+        """(n_a, n_b, n_groups, n_links, hash of the groups, codes, times) of each text."""
         tokens = self.encode(texts)
         n = [np.fromiter(map(len, x), np.int64, len(x)) for x in tokens]
         first = [np.r_[0, np.cumsum(x)] for x in n]
@@ -96,15 +98,15 @@ class Aligner:
         cut = np.searchsorted(doc[new], np.arange(len(texts) + 1))
         codes = code[new]
         n_links = np.bincount(doc, minlength=len(texts))
-        texts_of, n_groups = self._groups(ids, first, both_a, both_b)
+        hashes, n_groups = self._groups(ids, first, both_a, both_b)
         return [
-            (int(n[0][i]), int(n[1][i]), int(n_groups[i]), int(n_links[i]), texts_of[i],
+            (int(n[0][i]), int(n[1][i]), int(n_groups[i]), int(n_links[i]), hashes[i],
              codes[cut[i] : cut[i + 1]], times[cut[i] : cut[i + 1]].astype(np.int32))
             for i in range(len(texts))
         ]
 
     def _groups(self, ids: list, first: list, new_a: np.ndarray, new_b: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """Each text's groups written as ``a1,a2|b1;a3|b2,b3``, and their number."""
+        """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``, and their number; an empty hash for none."""
         group_a, group_b = np.cumsum(new_a), np.cumsum(new_b)
         starts_a, starts_b = np.flatnonzero(new_a), np.flatnonzero(new_b)
         # A token of A comes after the B tokens of earlier groups, one of B after the A tokens of its own, too.
@@ -114,9 +116,9 @@ class Aligner:
         out[place_a] = self.written[np.where(new_a, 0, 1), ids[0]]
         out[place_b] = self.written[np.where(new_b, 2, 1), ids[1]]
         ends = first[0] + first[1]
-        written = ["".join(out[s:e])[1:] for s, e in zip(ends[:-1], ends[1:])]
+        hashes = [sha256("".join(out[s:e])[1:].encode()).hexdigest() if e > s else "" for s, e in zip(ends[:-1], ends[1:])]
         total = np.r_[0, group_a][first[0]]
-        return written, np.diff(total)
+        return hashes, np.diff(total)
 
 
 @lru_cache(maxsize=2)
@@ -134,10 +136,9 @@ def token_links(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
         aligner = _aligner(*files.value)
 
         def align(batch: pa.RecordBatch) -> list:
-            found = [x for part in in_parts([t or "" for t in batch["text"].to_pylist()]) for x in aligner.align(part)]
-            columns = [list(c) for c in zip(*found, strict=True)] or [[]] * 7
-            columns[4] = [sha256(t.encode()).hexdigest() if t else "" for t in columns[4]]
-            return columns
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            found = [x for part in in_parts(texts, CHARS) for x in aligner.align(part)]
+            return list(zip(*found, strict=True)) or [[]] * 7
 
         return align
 
