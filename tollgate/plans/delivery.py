@@ -101,7 +101,7 @@ def write_save_modes(spark: SparkSession, tables_dir: str, clock: RunClock = AS_
 
 def write_multi_path(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """One dataset to two folders, each a full copy; the upstream plan runs
-    once. Overwriting a folder the job reads from is refused."""
+    once per folder. Overwriting a folder the job reads from is refused."""
     ok, _ = split_drops(spark, tables_dir, clock)
     out = job_folder(spark, "write_multi_path", tables_dir)
     paths = [f"{out}/copy1", f"{out}/copy2"]
