@@ -10,7 +10,7 @@ from tollgate.functions.clock import RunClock
 from tollgate.operators.validate import ACCEPTED_COLUMN
 from tollgate.operators.versions import merge_history, merge_latest
 from tollgate.plans.common import AS_OF_CLOCK, routed_records
-from tollgate.sinks.versioned import read_current, write_version
+from tollgate.sinks.keyed import merge_into
 from tollgate.workspace import job_folder
 
 POLICY_KEY = ["policy_number", "plate_number"]
@@ -30,7 +30,7 @@ def policy_latest_version(spark: SparkSession, tables_dir: str, clock: RunClock
     row per key; a repeated or older delivery changes nothing. Returns the table."""
     batch = accepted_records(spark, tables_dir, clock).select(*POLICY_KEY, *DELIVERY_ORDER)
     table = job_folder(spark, "policy_latest_version", tables_dir)
-    return write_version(merge_latest(read_current(spark, table), batch, POLICY_KEY, DELIVERY_ORDER), table)
+    return merge_into(table, batch, POLICY_KEY, lambda stored, new: merge_latest(stored, new, POLICY_KEY, DELIVERY_ORDER))
 
 
 def policy_history_versions(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
@@ -41,7 +41,9 @@ def policy_history_versions(spark: SparkSession, tables_dir: str, clock: RunCloc
         *POLICY_KEY, "source_file", F.col("file_modified_at").alias("valid_from")
     )
     table = job_folder(spark, "policy_history_versions", tables_dir)
-    return write_version(merge_history(read_current(spark, table), batch, POLICY_KEY, "source_file", "valid_from"), table)
+    return merge_into(
+        table, batch, POLICY_KEY, lambda stored, new: merge_history(stored, new, POLICY_KEY, "source_file", "valid_from")
+    )
 
 
 def fleet_policy_summary(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
