@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tollgate.functions.repair import nearest_valid, standard_date_time, tidy_plate
 from tollgate.functions.rules import COVERAGE_TYPES, VARIANTS
 from tollgate.operators.across import with_declared_size, with_unique
+from tollgate.operators.known import with_known
 from tollgate.operators.medians import exact_medians
 from tollgate.operators.periods import steady_periods
 from tollgate.plans import ingestion, plausibility
-from tollgate.plans.common import BROKER_CSV, broker_drops, validator_for
+from tollgate.plans.common import BROKER_CSV, broker_drops, policy_records, validator_for
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -150,3 +151,35 @@ def test_repair_releases_rows_once_and_changes_failed_fields_only(spark, odd):
         tuple(plain_nearest(r[f], v) if any(k.startswith(f"{f}.") for k in r["validation_errors"]) else r[f] for f, v in fields.items()) for r in daily.collect()
     )
     assert Counter(tuple(r[f] for f in fields) for r in found.collect()) == want
+
+
+@pytest.mark.parametrize("bits", [2**28, 2**15, 8])  # the smallest filter lets nearly all rows pass
+def test_known_values_are_exact(spark, bits):
+    random.seed(5)
+    listed = [random.choice([None, "", "é", *map(str, range(400))]) for _ in range(300)]  # made-up values
+    rows = [(i, random.choice([None, "", "é", "7", *map(str, range(800))]), "x") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, v string, w string")
+    got = with_known(df, "v", spark.createDataFrame([(v,) for v in listed], "v string"), "v", "known", bits).collect()
+    assert sorted((r["id"], r["known"]) for r in got) == [(i, v is not None and v in listed) for i, v, _ in rows]
+
+
+def test_known_values_of_another_type_and_an_empty_set(spark):
+    df = spark.range(4).withColumn("v", F.col("id").cast("int"))
+    known = with_known(df, "v", spark.range(2, 9), "id", "known").filter("known").collect()
+    assert sorted(r["id"] for r in known) == [2, 3]
+    assert with_known(df, "v", spark.range(0), "id", "known").filter("NOT known").count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_policies_delivered_by_file_are_rejected(spark, data_root, folder):
+    tables = str(data_root / folder)
+    delivered = {r[0] for r in policy_records(spark, tables).select("policy_number").collect()} - {None}
+    declared = Counter()
+    for r in validator_for(spark, tables, BROKER_CSV).route(broker_drops(spark, tables)).collect():
+        errors = set(r["validation_errors"] or ())
+        if r["policy_number"] is None or r["policy_number"] in delivered:
+            errors.add("policy_number.notDelivered")
+        declared[r["source_file"], r["broker_code"], r["policy_number"], r["plate_number"], not errors, frozenset(errors)] += 1
+    found = Counter((*r[:5], frozenset(r["validation_errors"] or ())) for r in plausibility.known_policy_validation(spark, tables).collect())
+    assert found == declared
+    assert any("policy_number.notDelivered" in k[5] for k in found)

@@ -11,6 +11,7 @@ from tollgate.functions.clock import RunClock
 from tollgate.functions.repair import nearest_valid, standard_date_time, tidy_plate
 from tollgate.functions.rules import COVERAGE_TYPES, VARIANTS, default_registry
 from tollgate.operators.across import with_declared_size, with_unique
+from tollgate.operators.known import with_known
 from tollgate.operators.medians import exact_medians
 from tollgate.operators.periods import steady_periods
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
@@ -24,7 +25,19 @@ from tollgate.sources.readers import read_source
 from tollgate.sources.tables import declared_checks, load_table
 from tollgate.workspace import job_folder, settle
 
-UNIQUE, COMPLETE = "_unique_in_file", "_complete_file"
+UNIQUE, COMPLETE, KNOWN = "_unique_in_file", "_complete_file", "_known_policy"
+
+
+def _store_both(rows: DataFrame, out: str, columns: list[str]) -> DataFrame:
+    """Write accepted and rejected ``rows`` to their outputs in one pass; returns ``columns`` of both as stored."""
+    sinks = {side: SinkSpec.of(f"{out}/{name}") for side, name in ((True, "accepted"), (False, "discard"))}
+    write_split(rows, ACCEPTED_COLUMN, sinks)
+    schema = rows.drop(ACCEPTED_COLUMN).schema
+    stored = [
+        read_source(rows.sparkSession, sink.paths[0], "JSON", {"columnNameOfCorruptRecord": "_unparsed"}, schema)
+        .withColumn(ACCEPTED_COLUMN, F.lit(side)).select(*columns) for side, sink in sinks.items()
+    ]
+    return stored[0].unionByName(stored[1])
 
 
 def cross_row_validation(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
@@ -38,15 +51,22 @@ def cross_row_validation(spark: SparkSession, tables_dir: str, clock: RunClock =
     records = with_unique(policy_records(spark, tables_dir), "plate_number", ["source_file"], UNIQUE)
     records = with_declared_size(records, "source_file", load_table(spark, tables_dir, "landing_files"), "declared_records", COMPLETE)
     rows = Validator(CheckList(checks, registry), clock.year).route(records).drop(UNIQUE, COMPLETE)
-    out = job_folder(spark, "cross_row_validation", tables_dir)
-    sinks = {side: SinkSpec.of(f"{out}/{name}") for side, name in ((True, "accepted"), (False, "discard"))}
-    write_split(rows, ACCEPTED_COLUMN, sinks)
     columns = ["source_file", "policy_number", "plate_number", ACCEPTED_COLUMN, ERROR_COLUMN]
-    stored = [
-        read_source(spark, sink.paths[0], "JSON", {"columnNameOfCorruptRecord": "_unparsed"}, rows.drop(ACCEPTED_COLUMN).schema)
-        .withColumn(ACCEPTED_COLUMN, F.lit(side)).select(*columns) for side, sink in sinks.items()
-    ]
-    return stored[0].unionByName(stored[1])
+    return _store_both(rows, job_folder(spark, "cross_row_validation", tables_dir), columns)
+
+
+def known_policy_validation(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
+    """The checks of the broker drops plus one against another table: a policy number that a
+    landed policy file already holds fails ``notDelivered``, so that no policy enters by both ways.
+
+    Accepted and rejected rows are written in one pass; returns every row's verdict. A missing
+    policy number fails the rule as well."""
+    registry = default_registry().with_rule("notDelivered", lambda _: ~F.col(KNOWN))
+    checks = [*declared_checks(specs(spark, tables_dir), BROKER_CSV), ("policy_number", "notDelivered")]
+    drops = with_known(broker_drops(spark, tables_dir), "policy_number", policy_records(spark, tables_dir), "policy_number", KNOWN)
+    rows = Validator(CheckList(checks, registry), clock.year).route(drops).drop(KNOWN)
+    columns = ["source_file", "broker_code", "policy_number", "plate_number", ACCEPTED_COLUMN, ERROR_COLUMN]
+    return _store_both(rows, job_folder(spark, "known_policy_validation", tables_dir), columns)
 
 
 def broker_defect_periods(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
