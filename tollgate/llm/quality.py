@@ -72,6 +72,8 @@ class Discriminant:
     means: np.ndarray
     factors: np.ndarray
     constants: np.ndarray
+    #: Whether there were labelled rows of both classes to tell apart.
+    informed: bool
 
     @staticmethod
     def fit(x: np.ndarray, y: np.ndarray) -> Discriminant:
@@ -88,7 +90,7 @@ class Discriminant:
             means.append(mean)
             factors.append(np.linalg.inv(lower))
             constants.append(prior - np.log(np.diag(lower)).sum())
-        return Discriminant(np.array(means), np.array(factors), np.array(constants))
+        return Discriminant(np.array(means), np.array(factors), np.array(constants), len(set(y)) == 2)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of class 1."""
@@ -135,5 +137,9 @@ def quality_scores(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, keep: float = 0.7) -> DataFrame:
-    """``docs`` without the rows that score below ``keep``."""
-    return docs.filter(quality_score(fit_quality(docs, labels)) >= keep)
+    """``docs`` without the rows that score below ``keep``.
+
+    All rows stay if ``labels`` doesn't mark both good and bad documents, since
+    there is then nothing to judge by. Null texts count as empty."""
+    model = fit_quality(docs, labels)
+    return docs.filter(quality_score(model) >= keep) if model.informed else docs
