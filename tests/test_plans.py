@@ -2,6 +2,7 @@
 regular tables and on the odd copy."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -36,8 +37,8 @@ def test_ingestion_outputs_equal_routed_input(spark, tables, routed_rows):
 
 def test_daily_reload_equals_one_run(spark, tables, routed_rows):
     out = ingestion.daily_full_reload(spark, tables).collect()
-    assert len(out) == len(routed_rows)
-    assert Counter(r["accepted"] for r in out) == Counter(r["accepted"] for r in routed_rows)
+    assert Counter(_key(r) for r in out) == Counter(
+        _key((*r, "2025-06-30 12:00:00" if r["accepted"] else None)) for r in routed_rows)
 
 
 def test_latest_version_brute_force(spark, tables, routed_rows):
@@ -184,21 +185,41 @@ def test_unknown_dataflow_name(spark, tables):
         flows.run_dataflow_by_name(spark, tables, "no-such-flow")
 
 
-def test_staged_validation(spark, tables):
-    out = flows.staged_policy_validation(spark, tables)
-    n = spark.read.parquet(f"{tables}/policy_records.parquet").count()
-    assert out.count() == n
-    bad = out.filter((F.col("failed_stage").isNull()) != F.col("validation_errors").isNull()).count()
-    assert bad == 0
-    stage1 = out.filter("failed_stage = 1").select(F.explode(F.map_keys("validation_errors"))).distinct().collect()
-    assert {r[0] for r in stage1} <= {"policy_number.notNull", "policy_number.notEmpty", "plate_number.validPlate"}
+def identity_errors(r):
+    """The failed checks of the identity check list, restated."""
+    policy, plate = r["policy_number"], r["plate_number"]
+    failed = {
+        "policy_number.notNull": policy is None,
+        "policy_number.notEmpty": policy is None or not policy.strip(" "),
+        "plate_number.validPlate": plate is None or not re.fullmatch(r"[A-Z]{2,3}-[0-9]{3}\n?", plate),
+    }
+    return frozenset(check for check, fails in failed.items() if fails)
+
+
+def errors_of(r, column="validation_errors"):
+    return frozenset(r[column] or ())
+
+
+def test_dataflow_by_name(spark, tables, routed_rows):
+    want = Counter((r["policy_number"], r["plate_number"], not identity_errors(r), identity_errors(r)) for r in routed_rows)
+    assert Counter((*r[:3], errors_of(r)) for r in flows.run_dataflow_by_name(spark, tables).collect()) == want
+
+
+def test_staged_validation(spark, tables, routed_rows):
+    want = Counter()
+    for r in routed_rows:
+        first, second = identity_errors(r), errors_of(r)
+        want[r["policy_number"], r["plate_number"], r["source_file"], 1 if first else 2 if second else None, first or second] += 1
+    assert Counter((*r[:4], errors_of(r)) for r in flows.staged_policy_validation(spark, tables).collect()) == want
 
 
 def test_reprocess_quarantine(spark, tables, routed_rows):
+    want = Counter(
+        (r["policy_number"], r["plate_number"], r["source_file"], not identity_errors(r), errors_of(r), identity_errors(r))
+        for r in routed_rows if not r["accepted"]
+    )
     out = flows.reprocess_quarantine(spark, tables).collect()
-    assert len(out) == sum(not r["accepted"] for r in routed_rows)
-    assert all((r["new_errors"] is None) == r["released"] for r in out)
-    assert all(r["old_errors"] for r in out)
+    assert Counter((*r[:4], errors_of(r, "old_errors"), errors_of(r, "new_errors")) for r in out) == want
 
 
 def test_incremental_window_ignores_session_zone(spark, tables, scratch):
