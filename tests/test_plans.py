@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
+from test_rule_properties import RULES, expected
 
 from tollgate.errors import ConfigError
 from tollgate.plans import common, estimates, files, flows, ingestion, policies, validation
@@ -146,13 +146,18 @@ def test_custom_rule_brute_force(spark, tables):
 
 
 def test_strict_mode_rejects_what_cannot_be_decided(spark, tables):
-    strict = validation.strict_unknown_validation(spark, tables).filter("accepted").count()
-    lenient = ingestion.broker_csv_ingestion(spark, tables).filter("accepted")
-    text = "rtrim(ltrim(coalesce({}, '')))"
-    undecided = " OR ".join(f"NOT {text.format(c)} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' AND {text.format(c)} != 'NaN'"
-                            for c in ("driver_age", "vehicle_year", "price"))
-    assert strict < lenient.count()
-    assert lenient.count() - strict >= lenient.filter(undecided).count() > 0
+    lenient = common.validator_for(spark, tables, common.BROKER_CSV)
+    numeric = [c for c in lenient.checks if c.rule in RULES]
+    want, undecided = Counter(), 0
+    for r in lenient.route(common.broker_drops(spark, tables)).collect():
+        unknown = {c.key for c in numeric if expected(c.rule, r[c.field]) is None}
+        if not all(expected("validDateFormat", r[c]) for c in ("policy_start_date", "policy_end_date")):
+            unknown.add("policy_start_date.startBeforeEnd")
+        undecided += len(unknown)
+        want[r["policy_number"], r["source_file"], errors_of(r) | unknown] += 1
+    strict = validation.strict_unknown_validation(spark, tables).collect()
+    assert Counter((r["policy_number"], r["source_file"], errors_of(r)) for r in strict) == want
+    assert undecided and all(r["accepted"] == (not errors_of(r)) for r in strict)
 
 
 def test_validation_outputs_match_the_routed_rows(spark, tables, routed_rows):
