@@ -124,3 +124,22 @@ def test_json_source_infers_and_keeps_corrupt_lines(spark, scratch):
     assert df.count() == 4
     rows = df.collect()
     assert sum(r["_corrupt_record"] is not None for r in rows) == 1
+
+
+@pytest.mark.parametrize("fmt", ["JSON", "CSV"])
+def test_files_of_a_target_size(spark, scratch, fmt):
+    # Made-up remarks: a few are a hundred times as long, and all of these stand in one part of the input.
+    rows = spark.range(40_000, numPartitions=7).selectExpr(
+        "id", "repeat('é', IF(id > 39000, 2000, 20)) AS remarks", "map('k', id) AS errors")
+    write(rows, f"{scratch}/sized", fmt, file_bytes=500_000)
+    sizes = [os.path.getsize(p) for p in glob.glob(f"{scratch}/sized/part-*")]
+    assert len(sizes) > 8 and all(400_000 <= s <= 600_000 for s in sizes), sizes
+    assert read_source(spark, f"{scratch}/sized", fmt).count() == 40_000
+
+
+def test_file_size_of_empty_and_refused_outputs(spark, scratch):
+    write(spark.range(0), f"{scratch}/none", "JSON", file_bytes=1000)
+    assert read_source(spark, f"{scratch}/none", "JSON", schema="id long").count() == 0
+    for bad in ({"fmt": "PARQUET", "file_bytes": 1000}, {"file_bytes": 0}, {"file_bytes": 9, "single_file": True}):
+        with pytest.raises(ConfigError, match="file size"):
+            SinkSpec.of("x", **bad)

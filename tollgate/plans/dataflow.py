@@ -4,7 +4,8 @@ A dataflow is a plain dict (for example loaded from a JSON file)::
 
     {"name": "policy-intake",
      "sources": [{"name": "policy_inputs", "path": "...", "format": "JSON",
-                  "options": {}, "schema": "optional DDL"}],
+                  "options": {}, "schema": "optional DDL",
+                  "schemaStore": "optional folder"}],
      "transformations": [
         {"name": "validation", "type": "validate_fields",
          "params": {"input": "policy_inputs",
@@ -22,6 +23,10 @@ set ``"unknown": "fail"`` for strict mode); ``add_fields`` publishes
 ``<name>``. A step or sink may consume any dataset published before
 it, so one dataflow can validate in stages, enrich rejected rows or fan out.
 
+A JSON source with a ``schemaStore`` keeps its inferred schema there, so that each
+run infers from new files only. A JSON or CSV sink with ``fileBytes`` writes files
+of about that size.
+
 The whole declaration is checked before any source is read -- unknown rule
 or field-function names, unknown inputs, bad formats or save modes, and
 overwrites of the dataflow's own sources all fail first. Building the
@@ -47,6 +52,7 @@ from tollgate.functions.rules import RuleRegistry, default_registry
 from tollgate.operators.fields import FIELD_FUNCTIONS, FieldFn, add_fields, field_columns
 from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList, Validator
 from tollgate.sinks.writers import SinkSpec, can_share_a_write, write_sink, write_split
+from tollgate.sources.growing import grown_schema
 from tollgate.sources.readers import normalize_format, read_source
 
 TRANSFORMATION_TYPES = ("validate_fields", "add_fields")
@@ -127,7 +133,10 @@ class Dataflow:
             name = _required(src, "name", "Source")
             path = _required(src, "path", f"Source '{name}'")
             fmt = normalize_format(src.get("format"))
-            self._sources.append((name, path, fmt, dict(src.get("options") or {}), src.get("schema")))
+            store = src.get("schemaStore")
+            if store and (fmt != "JSON" or src.get("schema") or not isinstance(path, str)):
+                raise ConfigError(f"Source '{name}': schemaStore needs JSON files in one path and no schema")
+            self._sources.append((name, path, fmt, dict(src.get("options") or {}), src.get("schema"), store))
             self._source_paths += [path] if isinstance(path, str) else list(path)
             names.add(name)
             steps_of[name] = set()
@@ -171,6 +180,7 @@ class Dataflow:
                 sink.get("options"),
                 bool(sink.get("singleFile", False)),
                 protected=self._source_paths,
+                file_bytes=sink.get("fileBytes"),
             )
             self._sinks.append((label, source, spec))
         # The outcomes (``<step>_ok`` or ``<step>_ko``) that some sink reads through.
@@ -183,7 +193,9 @@ class Dataflow:
         steps each dataset descends from, and per-step count handles."""
         data: dict[str, DataFrame] = dict(self.inputs)
         lineage: dict[str, set[str]] = {n: set() for n in data}
-        for name, path, fmt, options, schema in self._sources:
+        for name, path, fmt, options, schema, store in self._sources:
+            if store:
+                schema = grown_schema(self.spark, path, store, options)
             data[name] = read_source(self.spark, path, fmt, options, schema)
             lineage[name] = set()
         handles: dict[str, tuple] = {}

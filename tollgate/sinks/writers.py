@@ -69,6 +69,7 @@ class SinkSpec:
     mode: str = "overwrite"
     options: Mapping[str, object] = field(default_factory=dict)
     single_file: bool = False
+    file_bytes: int | None = None
 
     @classmethod
     def of(
@@ -79,9 +80,10 @@ class SinkSpec:
         options: Mapping[str, object] | None = None,
         single_file: bool = False,
         protected: Iterable[str] = (),
+        file_bytes: int | None = None,
     ) -> SinkSpec:
         """Validate everything that can be checked before writing: format,
-        save mode, paths, and that an overwrite does not target a folder the
+        save mode, paths, file size, and that an overwrite does not target a folder the
         same job reads from."""
         spec = cls(
             tuple(normalize_paths(paths)),
@@ -89,7 +91,10 @@ class SinkSpec:
             normalize_mode(mode),
             dict(options or {}),
             bool(single_file),
+            file_bytes,
         )
+        if file_bytes is not None and (file_bytes <= 0 or spec.single_file or spec.fmt not in ("JSON", "CSV")):
+            raise ConfigError("A file size must be positive, and is for JSON and CSV outputs of several files")
         if spec.mode == "overwrite":
             for p in spec.paths:
                 for src in protected:
@@ -105,6 +110,13 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
+def _file_count(df: DataFrame, spec: SinkSpec, options: Mapping[str, object]) -> int:
+    """How many files of ``spec.file_bytes`` the rows of ``df`` fill, by the length of their text."""
+    to_text = F.to_json if spec.fmt == "JSON" else F.to_csv
+    length = F.octet_length(to_text(F.struct("*"), {k: str(v) for k, v in options.items()})) + 1
+    return max(1, round((df.agg(F.sum(length)).first()[0] or 0) / spec.file_bytes))
+
+
 def _writer(df: DataFrame, spec: SinkSpec):
     if spec.fmt == "CSV":
         df = _csv_ready(df)
@@ -118,6 +130,9 @@ def _writer(df: DataFrame, spec: SinkSpec):
         # A header by default, and values written as they are: Spark would
         # otherwise trim leading and trailing white space on write.
         opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **opts}
+    if spec.file_bytes:
+        # Dealing rows out in turn gives all files the same mix of long and short ones.
+        df = df.repartition(_file_count(df, spec, opts))
     return df.write.mode(spec.mode).options(**opts)
 
 
@@ -194,6 +209,8 @@ def can_share_a_write(spark: SparkSession, specs: Iterable[SinkSpec]) -> bool:
 
     Only JSON Lines leave out null fields, so that each output has just its own."""
     specs = list(specs)
+    if any(s.file_bytes for s in specs):
+        return False
     kinds = {(s.fmt, s.mode, s.single_file, str(sorted(s.options.items())), len(s.paths)) for s in specs}
     stores = {str(_files(spark, s.paths[0])[1].getUri()) for s in specs}
     return len(kinds) == len(stores) == 1 and (specs[0].fmt, specs[0].mode, specs[0].single_file) == ("JSON", "overwrite", False) \
@@ -235,8 +252,12 @@ def write(
     options: Mapping[str, object] | None = None,
     single_file: bool = False,
     protected: Iterable[str] = (),
+    file_bytes: int | None = None,
 ) -> SinkSpec:
-    """Check and write in one call; returns the checked :class:`SinkSpec`."""
-    spec = SinkSpec.of(paths, fmt, mode, options, single_file, protected)
+    """Check and write in one call; returns the checked :class:`SinkSpec`.
+
+    With ``file_bytes``, files have about that size before compression. This takes a
+    pass over ``df`` to measure its rows, and single rows near that size make files uneven."""
+    spec = SinkSpec.of(paths, fmt, mode, options, single_file, protected, file_bytes)
     write_sink(df, spec)
     return spec
