@@ -41,6 +41,9 @@ def hash_share(rows: int, wanted: int, *by: Column) -> Column:
     return F.pmod(F.xxhash64(*by), F.lit(2**32)) < int(2**32 * min(1.0, wanted / max(1, rows)))
 
 
+#: Called once in a task; gives the function that counts the tokens of texts, none in null ones.
+Counting = Callable[[], Callable[[list[str | None]], list[int]]]
+
 #: Characters of text that Python works on at a time, so that its memory doesn't depend on a batch's size.
 CHARS = 2**20
 

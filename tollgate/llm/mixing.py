@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import computed, hash_share
+from tollgate.llm.common import Counting, computed, hash_share
 from tollgate.llm.features import softmax
 from tollgate.workspace import settle
 
@@ -88,9 +88,9 @@ def _rates(p: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return rates
 
 
-def _measured(model: DomainClassifier, texts: list[str | None]) -> tuple[list[int], np.ndarray]:
-    """Tokens (words) and domain probabilities of each text."""
-    return [len((t or "").encode().split()) for t in texts], model.probabilities(texts)
+def word_counting():
+    """Counts words between white space as tokens."""
+    return lambda texts: [len((t or "").encode().split()) for t in texts]
 
 
 def _copies(text_hash: Column) -> Column:
@@ -98,15 +98,20 @@ def _copies(text_hash: Column) -> Column:
     return F.floor(F.col("rate") + draw).cast("int").alias("copies")
 
 
-def _members(docs: DataFrame, model: DomainClassifier) -> DataFrame:
+def _members(docs: DataFrame, model: DomainClassifier, counting: Counting) -> DataFrame:
     """(doc_id, source, text_hash, n_tokens, p) of every row, written once for all steps."""
 
-    def read(batch: pa.RecordBatch) -> list:
-        tokens, p = _measured(model, batch["text"].to_pylist())
-        return [tokens, list(p)]
+    def reading():
+        count = counting()
+
+        def read(batch: pa.RecordBatch) -> list:
+            texts = batch["text"].to_pylist()
+            return [count(texts), list(model.probabilities(texts))]
+
+        return read
 
     rows = docs.select("doc_id", F.col("source").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
-    return settle(computed(rows, MEMBER, "n_tokens long, p array<double>", lambda: read))
+    return settle(computed(rows, MEMBER, "n_tokens long, p array<double>", reading))
 
 
 def _fit_steps(members: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> np.ndarray:
@@ -140,17 +145,20 @@ def _fit_steps(members: DataFrame, model: DomainClassifier, targets: dict[str, f
     return steps
 
 
-def mix_to_targets(docs: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> DataFrame:
+def mix_to_targets(
+    docs: DataFrame, model: DomainClassifier, targets: dict[str, float], counting: Counting = word_counting
+) -> DataFrame:
     """(doc_id, source, n_tokens, domain, probabilities, rate, copies) for every row of ``docs``.
 
     ``targets`` gives domains their weights in the mix, in any unit; a domain
-    that it leaves out gets 0. The corpus keeps its number of tokens (words).
+    that it leaves out gets 0. The corpus keeps its number of tokens, which
+    ``counting`` counts: words, or those of a tokenizer (``token_counts.token_counting``).
     ``copies`` is the rate rounded up or down at random, by a hash of the row, so
     that it is right on average. A target for a domain that no document belongs
     to can't be met; the others then keep their weights, and if none is left all
     rates stay 1. Null texts count as
     empty, have no tokens and keep a rate like others of their probabilities."""
-    members = _members(docs, model)
+    members = _members(docs, model, counting)
     steps = _fit_steps(members, model, targets)
 
     def rate(batch: pa.RecordBatch) -> list:
@@ -164,18 +172,26 @@ def mix_to_targets(docs: DataFrame, model: DomainClassifier, targets: dict[str,
     )
 
 
-def with_mixing_rates(docs: DataFrame, model: DomainClassifier, targets: dict[str, float]) -> DataFrame:
+def with_mixing_rates(
+    docs: DataFrame, model: DomainClassifier, targets: dict[str, float], counting: Counting = word_counting
+) -> DataFrame:
     """All rows and columns of ``docs``, then n_tokens, domain, probabilities, rate and
     copies as ``mix_to_targets`` gives them; they replace columns of these names.
 
     Texts are read and classified again at the end, so they are neither stored with
     the probabilities nor joined to them."""
-    steps = _fit_steps(_members(docs, model), model, targets)
+    steps = _fit_steps(_members(docs, model, counting), model, targets)
     new = "n_tokens long, domain string, probabilities array<double>, rate double"
     kept = [c for c in docs.columns if c not in ("n_tokens", "domain", "probabilities", "rate", "copies")]
 
-    def rate(batch: pa.RecordBatch) -> list:
-        tokens, p = _measured(model, batch["text"].to_pylist())
-        return [tokens, [model.domains[i] for i in p.argmax(axis=1)], list(p), _rates(p, steps)]
+    def rating():
+        count = counting()
+
+        def rate(batch: pa.RecordBatch) -> list:
+            texts = batch["text"].to_pylist()
+            p = model.probabilities(texts)
+            return [count(texts), [model.domains[i] for i in p.argmax(axis=1)], list(p), _rates(p, steps)]
+
+        return rate
 
-    return computed(docs.select(kept), kept, new, lambda: rate).select("*", _copies(F.xxhash64("text")))
+    return computed(docs.select(kept), kept, new, rating).select("*", _copies(F.xxhash64("text")))

@@ -78,9 +78,10 @@ def lines_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often to use each document so that languages get their target weights."""
+    """How often to use each document so that languages get their target weights, in tokens of the vocabulary."""
     docs = table(spark, tables_dir, "documents")
-    return mixing.mix_to_targets(docs, mixing.fit_domains(docs, "lang"), LANGUAGE_MIX)
+    counting = token_counts.token_counting(spark, tokenizer("byte_bpe_50k.json"))
+    return mixing.mix_to_targets(docs, mixing.fit_domains(docs, "lang"), LANGUAGE_MIX, counting)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from functools import lru_cache
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tollgate.llm.common import computed, in_parts
+from tollgate.llm.common import Counting, computed, in_parts
 
 #: How byte-level BPE splits a text into pieces that merges never cross.
 PIECES = regex.compile(
@@ -94,28 +94,39 @@ def _counter(definition: str, whole: frozenset[str]) -> TokenCounter:
     return TokenCounter(definition, whole)
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
-    """doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) of each row.
+def token_counting(spark: SparkSession, tokenizer_file: str) -> Counting:
+    """Counts tokens as the tokenizer file says; see ``count_tokens``.
 
-    Begin, end and other added tokens are not counted; a special token's text
-    inside a text counts as that token. Null texts count as empty. The tokenizer
-    file is read on the driver and sent to tasks with the proven strings; both
+    The file is read on the driver and sent to tasks with the proven strings; both
     are bounded by the vocabulary's size."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))
 
     def counting():
         counter = _counter(*shared.value)
+        return lambda texts: [n for part in in_parts([t or "" for t in texts]) for n in counter.count(part)]
+
+    return counting
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
+    """doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) of each row.
+
+    Begin, end and other added tokens are not counted; a special token's text
+    inside a text counts as that token. Null texts count as empty."""
+    counting = token_counting(docs.sparkSession, tokenizer_file)
+
+    def measuring():
+        count = counting()
 
-        def counts(batch: pa.RecordBatch) -> list:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            tokens = [n for part in in_parts(texts) for n in counter.count(part)]
-            return [[len(t.encode()) for t in texts], tokens, [n > limit for n in tokens]]
+        def measured(batch: pa.RecordBatch) -> list:
+            texts = batch["text"].to_pylist()
+            tokens = count(texts)
+            return [[len((t or "").encode()) for t in texts], tokens, [n > limit for n in tokens]]
 
-        return counts
+        return measured
 
     return computed(
-        docs.select("doc_id", "text"), ["doc_id"], "n_bytes long, n_tokens long, over_limit boolean", counting
+        docs.select("doc_id", "text"), ["doc_id"], "n_bytes long, n_tokens long, over_limit boolean", measuring
     )
