@@ -44,6 +44,14 @@ def test_single_file_round_trip(spark, tables):
     assert len({f for f in out.inputFiles()}) == 1
 
 
+def test_sized_files_round_trip(spark, sf001):
+    _, ko = delivery.split_records(spark, sf001)
+    out = delivery.write_sized_files(spark, sf001, file_bytes=200_000)
+    assert _bag(out.collect()) == _bag(ko.collect())
+    sizes = [r[0] for r in out.select("_metadata.file_path", "_metadata.file_size").distinct().select("file_size").collect()]
+    assert len(sizes) > 3 and all(160_000 <= s <= 240_000 for s in sizes), sizes
+
+
 def test_csv_rejects_carry_errors_as_json(spark, tables):
     _, ko = delivery.split_drops(spark, tables)
     want = Counter()

@@ -1,5 +1,5 @@
 """Delivering validated rows: each sink format, save mode, multiple paths,
-writer options and single-file output, each written and read back."""
+writer options, single-file output and files of a target size, each written and read back."""
 
 from __future__ import annotations
 
@@ -131,3 +131,13 @@ def write_single_file(spark: SparkSession, tables_dir: str, clock: RunClock = AS
     write(ko, path, "JSON", single_file=True)
     return read_source(spark, path, "JSON", _READ_BACK_JSON, ko.schema)
 
+
+def write_sized_files(
+    spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK, file_bytes: int = 2**27
+) -> DataFrame:
+    """Rejected records as JSON Lines files of about ``file_bytes`` each, so that readers find
+    neither thousands of tiny files nor one huge one, however many rows were rejected."""
+    _, ko = split_records(spark, tables_dir, clock)
+    path = f"{job_folder(spark, 'write_sized_files', tables_dir)}/discard"
+    write(ko, path, "JSON", file_bytes=file_bytes)
+    return read_source(spark, path, "JSON", _READ_BACK_JSON, ko.schema)
