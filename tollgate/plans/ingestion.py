@@ -25,10 +25,12 @@ from tollgate.plans.common import (
     INGESTION_COLUMN,
     POLICY_INTAKE,
     output_schema,
+    routed_records,
     specs,
     with_schema_of,
 )
 from tollgate.plans.dataflow import Dataflow, DataflowResult
+from tollgate.sinks.releases import read_release, release
 from tollgate.sinks.writers import write
 from tollgate.sources.readers import read_csv_by_header, read_source
 from tollgate.sources.tables import as_validations, declared_checks, table_path
@@ -214,3 +216,14 @@ def daily_full_reload(spark: SparkSession, tables_dir: str, clock: RunClock = AS
             raise
     run = run_ingestion(spark, source, checks, out, clock)
     return read_back(spark, run, records.schema)
+
+
+def policy_release(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
+    """All landed policy records with their verdict, as one table that each run replaces at once.
+
+    Accepted and rejected rows change together: a report that reads both during a
+    reload never counts a row twice or not at all. Accepted rows carry the ingestion time."""
+    stamp = F.when(F.col(ACCEPTED_COLUMN), clock.timestamp_text())
+    path = job_folder(spark, "policy_release", tables_dir)
+    release(routed_records(spark, tables_dir, clock).withColumn(INGESTION_COLUMN, stamp), path, [ACCEPTED_COLUMN])
+    return read_release(spark, path)

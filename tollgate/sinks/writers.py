@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.errors import ConfigError
+from tollgate.sinks.releases import release
 from tollgate.sources.readers import DELTA_MISSING, missing_delta_connector, normalize_format
 
-# Save modes, case-insensitive, with the Spark mode each one maps to.
+# Save modes, case-insensitive, with the Spark mode each one maps to; ``release`` is for
+# Parquet tables whose readers must never see a replacement half done (see ``releases``).
 SAVE_MODES = {
     "overwrite": "overwrite",
     "append": "append",
     "ignore": "ignore",
     "error": "error",
     "errorifexists": "error",
+    "release": "release",
 }
 
 # Timestamps keep their microseconds in text formats.
@@ -95,6 +98,8 @@ class SinkSpec:
         )
         if file_bytes is not None and (file_bytes <= 0 or spec.single_file or spec.fmt not in ("JSON", "CSV")):
             raise ConfigError("A file size must be positive, and is for JSON and CSV outputs of several files")
+        if spec.mode == "release" and (spec.fmt != "PARQUET" or spec.single_file or spec.options):
+            raise ConfigError("Save mode 'release' is for Parquet outputs without further options")
         if spec.mode == "overwrite":
             for p in spec.paths:
                 for src in protected:
@@ -240,6 +245,8 @@ def write_sink(df: DataFrame, spec: SinkSpec) -> None:
     for p in spec.paths:
         if spec.mode == "overwrite" and spec.fmt != "DELTA":
             _replace(df, spec, p)
+        elif spec.mode == "release":
+            release(df, p)
         else:
             _save(df, spec, p)
 
