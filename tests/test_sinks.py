@@ -6,10 +6,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.errors import ConfigError
-from tollgate.sinks import SinkSpec, write
+from tollgate.sinks import SinkSpec, joined, write
 from tollgate.sources import read_source
 
 SCHEMA = T.StructType([
@@ -88,6 +89,18 @@ def test_overwrite_of_source_refused(scratch):
     SinkSpec.of([f"{scratch}/in/sub"], "JSON", "append", protected=[f"{scratch}/in"])
 
 
+def test_a_single_file_is_put_together_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joined, "SLICE", 1000)
+    rows = spark.range(0, 3000, 1, 7).select("id", F.repeat(F.lit("\u00e9"), (F.col("id") % 40).cast("int")).alias("text"))
+    tasks = []
+    monkeypatch.setattr(joined, "_slices", lambda *a, make=joined._slices: tasks.append(make(*a)) or tasks[-1])
+    for _ in range(2):
+        write(rows, f"{scratch}/one", "JSON", single_file=True)
+        assert len(glob.glob(f"{scratch}/one/[!_]*")) == 1 and not glob.glob(f"{scratch}/one/_joined*")
+        assert sorted(spark.read.json(f"{scratch}/one").select("id", "text").collect()) == sorted(rows.collect())
+    assert all(t.rdd.getNumPartitions() > 50 for t in tasks) and len(tasks) == 2
+
+
 def test_single_file_and_options(spark, df, scratch):
     write(df.repartition(4), f"{scratch}/s", "JSON", single_file=True, options={"compression": "gzip"})
     parts = glob.glob(f"{scratch}/s/part-*")

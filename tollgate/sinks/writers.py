@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.errors import ConfigError
+from tollgate.sinks.joined import can_join, join_files
 from tollgate.sinks.releases import release
 from tollgate.sources.readers import DELTA_MISSING, missing_delta_connector, normalize_format
 
@@ -122,10 +123,10 @@ def _file_count(df: DataFrame, spec: SinkSpec, options: Mapping[str, object]) ->
     return max(1, round((df.agg(F.sum(length)).first()[0] or 0) / spec.file_bytes))
 
 
-def _writer(df: DataFrame, spec: SinkSpec):
+def _writer(df: DataFrame, spec: SinkSpec, joined: bool = False):
     if spec.fmt == "CSV":
         df = _csv_ready(df)
-    if spec.single_file:
+    if spec.single_file and not joined:
         # One output task; the stages before it keep their parallelism.
         df = df.repartition(1)
     opts = {k: str(v).lower() if isinstance(v, bool) else v for k, v in spec.options.items()}
@@ -142,11 +143,14 @@ def _writer(df: DataFrame, spec: SinkSpec):
 
 
 def _save(df: DataFrame, spec: SinkSpec, path: str, by: str | None = None) -> None:
-    w = _writer(df, spec)
+    joined = spec.single_file and can_join(df.sparkSession, spec, path)
+    w = _writer(df, spec, joined)
     if by:
         w = w.partitionBy(by)
     if spec.fmt == "JSON":
         w.json(path)
+        if joined:
+            join_files(df.sparkSession, path)
     elif spec.fmt == "CSV":
         w.csv(path)
     elif spec.fmt == "PARQUET":
