@@ -117,6 +117,8 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     rows = read_csv_by_header(spark, str(tmp_path), ["id", "name"], options)
     assert rows.columns == ["id", "name"]
     assert sorted(map(tuple, rows.collect())) == [("1", "x"), ("2", None), ("3", "y,\nz")]
+    # Headers go to the rows, not rows to headers: a large file would otherwise wait for one task.
+    assert "strategy=broadcast" in rows._jdf.queryExecution().optimizedPlan().toString()
     (tmp_path / "3.csv").write_text("id,other\n4,v\n")
     with pytest.raises(PySparkException, match="No header with the expected columns"):
         read_csv_by_header(spark, str(tmp_path), ["id", "name"], options).collect()

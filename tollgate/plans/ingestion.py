@@ -31,7 +31,7 @@ from tollgate.plans.common import (
 )
 from tollgate.plans.dataflow import Dataflow, DataflowResult
 from tollgate.sinks.releases import read_release, release
-from tollgate.sinks.writers import write
+from tollgate.sinks.writers import SinkSpec, write, write_split
 from tollgate.sources.readers import read_csv_by_header, read_source
 from tollgate.sources.tables import as_validations, declared_checks, table_path
 from tollgate.workspace import job_folder
@@ -165,21 +165,27 @@ def broker_csv_ingestion(spark: SparkSession, tables_dir: str, clock: RunClock =
     return read_back(spark, run, schema)
 
 
+def store_both(rows: DataFrame, out: str, columns: list[str]) -> DataFrame:
+    """Write accepted and rejected ``rows`` to their outputs in one pass; returns ``columns`` of both as stored."""
+    sinks = {side: SinkSpec.of(f"{out}/{name}") for side, name in ((True, "accepted"), (False, "discard"))}
+    write_split(rows, ACCEPTED_COLUMN, sinks)
+    schema = rows.drop(ACCEPTED_COLUMN).schema
+    stored = [
+        read_source(rows.sparkSession, sink.paths[0], "JSON", {"columnNameOfCorruptRecord": "_unparsed"}, schema)
+        .withColumn(ACCEPTED_COLUMN, F.lit(side)).select(*columns) for side, sink in sinks.items()
+    ]
+    return stored[0].unionByName(stored[1])
+
+
 def load_broker_files(
     spark: SparkSession, folder: str, columns: list[str], checks: CheckList, out_dir: str,
     options: dict | None = None, clock: RunClock = AS_OF_CLOCK,
 ) -> DataFrame:
     """Broker CSV files whose headers spell and order ``columns`` differently, validated
-    and written to ``out_dir``/accepted and ``out_dir``/discard. Returns both as one table."""
-    rows = read_csv_by_header(spark, folder, columns, options)
-    accepted, rejected = Validator(checks, clock.year).split(rows)
-    write(accepted, f"{out_dir}/accepted", "PARQUET")
-    write(rejected, f"{out_dir}/discard", "PARQUET")
-    full = output_schema(rows.schema, accepted=True, errors=True, stamp=False)
-    ok, ko = spark.read.parquet(f"{out_dir}/accepted"), spark.read.parquet(f"{out_dir}/discard")
-    return with_schema_of(ok.withColumn(ACCEPTED_COLUMN, F.lit(True)), full).unionByName(
-        with_schema_of(ko.withColumn(ACCEPTED_COLUMN, F.lit(False)), full)
-    )
+    and written to ``out_dir``/accepted and ``out_dir``/discard as JSON Lines, in one pass
+    over the files. Returns both as one table."""
+    rows = Validator(checks, clock.year).route(read_csv_by_header(spark, folder, columns, options))
+    return store_both(rows, out_dir, [*columns, ACCEPTED_COLUMN, ERROR_COLUMN])
 
 
 def rejected_rows_stamped(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:

@@ -18,9 +18,9 @@ from tollgate.operators.validate import ACCEPTED_COLUMN, ERROR_COLUMN, CheckList
 from tollgate.plans.common import (
     AS_OF_CLOCK, BROKER_CSV, INGESTION_COLUMN, POLICY_INTAKE, broker_drops, policy_records, specs, validator_for,
 )
-from tollgate.plans.ingestion import run_ingestion, table_source
+from tollgate.plans.ingestion import run_ingestion, store_both, table_source
 from tollgate.plans.policies import accepted_records
-from tollgate.sinks.writers import SinkSpec, write, write_split
+from tollgate.sinks.writers import write
 from tollgate.sources.readers import read_source
 from tollgate.sources.tables import declared_checks, load_table
 from tollgate.workspace import job_folder, settle
@@ -28,18 +28,6 @@ from tollgate.workspace import job_folder, settle
 UNIQUE, COMPLETE, KNOWN = "_unique_in_file", "_complete_file", "_known_policy"
 
 
-def _store_both(rows: DataFrame, out: str, columns: list[str]) -> DataFrame:
-    """Write accepted and rejected ``rows`` to their outputs in one pass; returns ``columns`` of both as stored."""
-    sinks = {side: SinkSpec.of(f"{out}/{name}") for side, name in ((True, "accepted"), (False, "discard"))}
-    write_split(rows, ACCEPTED_COLUMN, sinks)
-    schema = rows.drop(ACCEPTED_COLUMN).schema
-    stored = [
-        read_source(rows.sparkSession, sink.paths[0], "JSON", {"columnNameOfCorruptRecord": "_unparsed"}, schema)
-        .withColumn(ACCEPTED_COLUMN, F.lit(side)).select(*columns) for side, sink in sinks.items()
-    ]
-    return stored[0].unionByName(stored[1])
-
-
 def cross_row_validation(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
     """The daily checks plus two that look beyond a row: a vehicle may stand in a file
     once (``uniqueInFile``), and a file must have as many lines as its sender declared (``completeFile``).
@@ -52,7 +40,7 @@ def cross_row_validation(spark: SparkSession, tables_dir: str, clock: RunClock =
     records = with_declared_size(records, "source_file", load_table(spark, tables_dir, "landing_files"), "declared_records", COMPLETE)
     rows = Validator(CheckList(checks, registry), clock.year).route(records).drop(UNIQUE, COMPLETE)
     columns = ["source_file", "policy_number", "plate_number", ACCEPTED_COLUMN, ERROR_COLUMN]
-    return _store_both(rows, job_folder(spark, "cross_row_validation", tables_dir), columns)
+    return store_both(rows, job_folder(spark, "cross_row_validation", tables_dir), columns)
 
 
 def known_policy_validation(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
@@ -66,7 +54,7 @@ def known_policy_validation(spark: SparkSession, tables_dir: str, clock: RunCloc
     drops = with_known(broker_drops(spark, tables_dir), "policy_number", policy_records(spark, tables_dir), "policy_number", KNOWN)
     rows = Validator(CheckList(checks, registry), clock.year).route(drops).drop(KNOWN)
     columns = ["source_file", "broker_code", "policy_number", "plate_number", ACCEPTED_COLUMN, ERROR_COLUMN]
-    return _store_both(rows, job_folder(spark, "known_policy_validation", tables_dir), columns)
+    return store_both(rows, job_folder(spark, "known_policy_validation", tables_dir), columns)
 
 
 def broker_defect_periods(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:

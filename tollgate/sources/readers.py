@@ -64,8 +64,8 @@ def read_csv_by_header(
     and letter case in which each file's own header names them.
 
     Spark reads all files by position, with the header of one. So the headers,
-    one row per file, are found first and joined to the rows of their files. A
-    file without a header of these columns is an error."""
+    one row per file, are found first and sent to the rows of their files, which
+    stay where they are read. A file without a header of these columns is an error."""
     cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(columns))])
     opts = {**(options or {}), "header": "false", "recursiveFileLookup": "true"}
     rows = read_source(spark, path, "CSV", opts, cells).select(
@@ -75,9 +75,11 @@ def read_csv_by_header(
     is_header = F.coalesce(F.array_sort(F.transform("cells", F.lower)) == wanted, F.lit(False))
     headers = rows.filter(is_header).groupBy("file").agg(F.max(F.lower(F.array_join("cells", "\n"))).alias("header"))
     missing = F.raise_error(F.concat(F.lit("No header with the expected columns in "), "file")).cast("string")
-    found = rows.filter(~is_header).join(headers, "file", "left")
+    found = rows.filter(~is_header).join(F.broadcast(headers), "file", "left")
     found = found.select("cells", F.split(F.coalesce("header", missing), "\n").alias("names"))
-    return found.select(*[F.get("cells", F.array_position("names", c.lower()).cast("int") - 1).alias(c) for c in columns])
+    values = [F.get("cells", F.array_position("names", c.lower()).cast("int") - 1).alias(c) for c in columns]
+    # As rows of their own: filters on the columns would otherwise look each value up again wherever they use it.
+    return found.select(F.inline(F.array(F.struct(*values))))
 
 
 DELTA_MISSING = (
