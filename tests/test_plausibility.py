@@ -51,6 +51,15 @@ def test_a_value_that_fills_half_a_table(spark):
     assert with_declared_size(rows, "file", sizes.filter("n IS NULL"), "n", "whole").filter("whole IS NULL").count() == 2000
 
 
+def test_rows_stay_in_their_tasks(spark):
+    """However large the tables are, only small facts and rows that may hold a repeated value are moved."""
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    rows = spark.range(2000).select((F.col("id") % 3).alias("file"), (F.col("id") % 1990).cast("double").alias("v"))
+    assert "strategy=broadcast" in plan(exact_medians(rows, ["file"], "v", "m"))
+
+
 def periods_by_definition(rows, failures):
     n, k = sum(rows), sum(failures)
     off = [(abs(sum(failures[:i]) * n - k * sum(rows[:i])), -i) for i in range(1, len(rows))]

@@ -18,13 +18,14 @@ def exact_medians(df: DataFrame, by: Sequence[str], value: str, name: str) -> Da
 
     A sketch per group finds a narrow range around the median. Values below it are
     only counted, and those inside are counted by value before they are put in order.
+    The ranges, one row per group, are broadcast, so rows stay where they are.
     Neither ``by`` nor ``value`` may be NULL."""
     found = df.groupBy(*by).agg(
         F.percentile_approx(value, list(AROUND), ACCURACY).alias("_range"), F.count("*").alias("_all")
     )
     inside = F.when(F.col(value) >= F.col("_range")[0], F.col(value)).alias("_value")
     counted = (
-        df.join(found, list(by)).filter(F.col(value) <= F.col("_range")[1])
+        df.join(F.broadcast(found), list(by)).filter(F.col(value) <= F.col("_range")[1])
         .groupBy(*by, "_all", inside).agg(F.count("*").alias("_n"))
     )
     upto = F.sum("_n").over(Window.partitionBy(*by).orderBy(F.asc_nulls_first("_value")))

@@ -87,12 +87,14 @@ def broker_defect_periods(spark: SparkSession, tables_dir: str, clock: RunClock
 
 def premium_outliers(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK, far: float = 5.0) -> DataFrame:
     """Accepted rows whose premium is implausible among policies of the same coverage and variant:
-    more than ``far`` median deviations from their median, on a logarithmic scale."""
+    more than ``far`` median deviations from their median, on a logarithmic scale.
+
+    Accepted rows have few coverages and variants, so medians are broadcast to the rows."""
     peers = ["coverage_type", "variant"]
     rows = accepted_records(spark, tables_dir, clock).filter(~F.isnan("price"))
     rows = settle(rows.select("source_file", "policy_number", "plate_number", *peers, "price").withColumn("_x", F.ln("price")))
-    off = rows.join(exact_medians(rows, peers, "_x", "_m"), peers).withColumn("_off", F.abs(F.col("_x") - F.col("_m")))
-    off = off.join(exact_medians(off, peers, "_off", "_s"), peers).filter(F.col("_off") > far * F.col("_s"))
+    off = rows.join(F.broadcast(exact_medians(rows, peers, "_x", "_m")), peers).withColumn("_off", F.abs(F.col("_x") - F.col("_m")))
+    off = off.join(F.broadcast(exact_medians(off, peers, "_off", "_s")), peers).filter(F.col("_off") > far * F.col("_s"))
     return off.select(
         "source_file", "policy_number", "plate_number", *peers, "price", F.exp("_m").alias("typical_price"),
         F.when(F.col("_s") > 0, (F.col("_x") - F.col("_m")) / F.col("_s")).alias("deviation"),
