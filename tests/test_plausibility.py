@@ -57,7 +57,10 @@ def test_rows_stay_in_their_tasks(spark):
         return df._jdf.queryExecution().optimizedPlan().toString()
 
     rows = spark.range(2000).select((F.col("id") % 3).alias("file"), (F.col("id") % 1990).cast("double").alias("v"))
+    sizes = spark.createDataFrame([(1, 667)], "file long, n long")
+    assert "strategy=broadcast" in plan(with_declared_size(rows, "file", sizes, "n", "whole"))
     assert "strategy=broadcast" in plan(exact_medians(rows, ["file"], "v", "m"))
+    assert plan(with_unique(rows, "v", ["file"], "once")).startswith("Union")
 
 
 def periods_by_definition(rows, failures):

@@ -36,8 +36,9 @@ def cross_row_validation(spark: SparkSession, tables_dir: str, clock: RunClock =
     registry = default_registry().with_rule("uniqueInFile", lambda _: F.col(UNIQUE)).with_rule("completeFile", lambda _: F.col(COMPLETE))
     checks = declared_checks(specs(spark, tables_dir), POLICY_INTAKE)
     checks += [("plate_number", "uniqueInFile"), ("source_file", "completeFile")]
-    records = with_unique(policy_records(spark, tables_dir), "plate_number", ["source_file"], UNIQUE)
-    records = with_declared_size(records, "source_file", load_table(spark, tables_dir, "landing_files"), "declared_records", COMPLETE)
+    files = load_table(spark, tables_dir, "landing_files")
+    records = with_declared_size(policy_records(spark, tables_dir), "source_file", files, "declared_records", COMPLETE)
+    records = with_unique(records, "plate_number", ["source_file"], UNIQUE)
     rows = Validator(CheckList(checks, registry), clock.year).route(records).drop(UNIQUE, COMPLETE)
     columns = ["source_file", "policy_number", "plate_number", ACCEPTED_COLUMN, ERROR_COLUMN]
     return store_both(rows, job_folder(spark, "cross_row_validation", tables_dir), columns)
