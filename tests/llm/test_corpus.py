@@ -446,6 +446,15 @@ def test_near_copies_of_a_page_leave_its_text_whole(spark):
     assert found[3] == prose(9) and found[5] == "\n".join(["Site name", *story, "Call us today"])
 
 
+def test_pages_that_mark_their_article_are_compared_too(spark):
+    # Made up: the site's notice stands below the article on two pages and inside it on the third.
+    notice, story = "<p>Read us on paper, too</p>", "<article><h1>{0}</h1><p>As ever.</p><p>{0} goes on.</p>{1}</article>{2}"
+    made = [(1, "http://a.com/1", story.format("One", "", notice)), (2, "http://a.com/2", story.format("Two", notice, "")),
+            (3, "http://a.com/3", story.format("Three", "", notice))]
+    found = dict(values(html_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")), "page_id", "text"))
+    assert found == {i: f"{n}\nAs ever.\n{n} goes on." for i, n in ((1, "One"), (2, "Two"), (3, "Three"))}
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     def length(a, b):
         return 0 if not a or not b else 1 + length(a[1:], b[1:]) if a[0] == b[0] else max(length(a[1:], b), length(a, b[1:]))

@@ -1,18 +1,22 @@
-"""Main text of web pages, by markup and by differencing against the nearest page.
-
-Where a page marks its article, its text is what the article element holds.
-Elsewhere, what the page repeats from its site is found by comparison: pages of
-a host are sorted by path, each is paired with the neighbour whose path is most
-like its own, the lines of the two are aligned by longest common subsequence and
-the shared ones deleted. A near copy of the page says nothing about its site, so
-the other neighbour takes its place. Menus, forms, notices and other parts that markup or
-class names give away are left out in both cases, unless they hold the article.
+"""Main text of web pages, by differencing against the nearest page and by markup.
+
+What a page repeats from its site is found by comparison: pages of a host are
+sorted by path, each is paired with the neighbour whose path is most like its
+own, the lines of the two are aligned by longest common subsequence and the
+shared ones deleted. A near copy of the page says nothing about its site, so
+the other neighbour takes its place.
+
+Markup then corrects this where a page marks its article: other lines go even if
+no page shares them, and a shared line of the article stays unless the neighbour
+has it outside its own article, as sites place notices. Menus, forms and other
+parts that markup or class names give away are never compared, unless they hold the article.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -80,7 +84,7 @@ class LeftOut:
 
 
 class PageReader(HTMLParser):
-    """Collects a page's blocks of text: ``article`` from inside its article, ``rest`` from elsewhere.
+    """Collects a page's blocks of text as ``lines``; ``inside`` says of each whether it is in the page's article.
 
     Start tags whose numbers are in ``kept`` are not left out."""
 
@@ -91,8 +95,8 @@ class PageReader(HTMLParser):
         self._tags = 0
         self._prose = 0
         self._wrapper: LeftOut | None = None
-        self.article: list[str] = []
-        self.rest: list[str] = []
+        self.lines: list[str] = []
+        self.inside: list[bool] = []
         self.marked = False
         self._open: list[str] = []
         self._out = 0  # depth of the outermost left-out element, 0 if none is open
@@ -103,7 +107,8 @@ class PageReader(HTMLParser):
         line = " ".join("".join(self._text).split())
         self._text = []
         if line:
-            (self.article if self._articles else self.rest).append(line)
+            self.lines.append(line)
+            self.inside.append(self._articles > 0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -167,7 +172,9 @@ class PageReader(HTMLParser):
         return found
 
 
+@lru_cache(maxsize=4)
 def read_page(html: str | None) -> PageReader:
+    """The page's text, remembered while its neighbours are compared with it."""
     kept: frozenset[int] = frozenset()
     while True:
         page = PageReader(kept)
@@ -205,6 +212,12 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def frame_lines(page: PageReader) -> set[str]:
+    """Lines that a page with an article has only outside it. Without one, none are known to be."""
+    places = list(zip(page.lines, page.inside, strict=True))
+    return {line for line, inside in places if page.marked and not inside} - {line for line, inside in places if inside}
+
+
 def main_text(html: str | None, *near: tuple[str, bool]) -> str:
     """The main text of a page, blocks joined by line feeds. ``near`` are pages to
     compare it with, nearest first, each with whether it has the same path.
@@ -212,15 +225,16 @@ def main_text(html: str | None, *near: tuple[str, bool]) -> str:
     Only lines shared with the first one that isn't a near copy are deleted; if
     all are, nothing is."""
     page = read_page(html)
-    if page.marked:
-        return "\n".join(page.article)
-    size = sum(map(len, page.rest))
+    repeated: set[int] = set()
     for other_html, same_path in near:
         other = read_page(other_html)
-        shared = common_lines(page.rest, other.rest + other.article)
-        if sum(len(page.rest[i]) for i in shared) <= size * (COPIED_SAME_PATH if same_path else COPIED):
-            return "\n".join(line for i, line in enumerate(page.rest) if i not in shared)
-    return "\n".join(page.rest)
+        shared = common_lines(page.lines, other.lines)
+        if sum(len(page.lines[i]) for i in shared) <= sum(map(len, page.lines)) * (COPIED_SAME_PATH if same_path else COPIED):
+            repeated = {i for i in shared if not page.inside[i] or page.lines[i] in frame_lines(other)}
+            break
+    return "\n".join(
+        line for i, line in enumerate(page.lines) if i not in repeated and (page.inside[i] or not page.marked)
+    )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -236,11 +250,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
         pages, key, F.xxhash64("page_id"),
         {f"next_{k}": v for k, v in near.items()}, {f"last_{k}": v for k, v in near.items()},
     )
-    # Only pages that don't mark their article are compared.
-    compared = ~F.coalesce(F.col("html"), F.lit("")).rlike("(?i)<(article|main)[\\s>]")
     for side in ("next", "last"):
         near_host, near_path = host_and_path(F.col(f"{side}_url"))
-        same = compared & (near_host == host) & (host != "")
+        same = (near_host == host) & (host != "")
         pages = pages.withColumns({f"{side}_html": F.when(same, F.col(f"{side}_html")), f"{side}_path": near_path})
     pages = pages.withColumn("path", path).drop("next_url", "last_url")
 
