@@ -39,3 +39,12 @@ def test_documents_hold_every_current_policy_once(spark, odd, monkeypatch):
         pages[r["policy_number"]].append([tuple(v) for v in r["vehicles"]])
     assert all(len(p) == 7 for ps in pages.values() for p in ps[:-1]) and any(len(ps) > 1 for ps in pages.values())
     assert {k: repr([v for p in ps for v in p]) for k, ps in pages.items()} == {k: repr(sorted(v)) for k, v in latest.items()}
+
+
+def test_more_policies_are_linked_by_more_tasks(spark, sf001, monkeypatch):
+    found = sorted(holdings.linked_policy_groups(spark, sf001).collect())
+    tasks = []
+    monkeypatch.setattr(holdings, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(holdings, "components", lambda links, *by: tasks.append(links.rdd.getNumPartitions()) or components(links, *by))
+    assert sorted(holdings.linked_policy_groups(spark, sf001).collect()) == found
+    assert tasks[0] > 8

@@ -16,6 +16,9 @@ from tollgate.workspace import job_folder, settle
 
 #: Vehicles in one document; stores limit a document's size.
 PAGE = 1000
+#: Policy-vehicle pairs that one task sorts at a time. They are short and alike, so by their
+#: shuffled size Spark would give a task many millions.
+ROWS_PER_TASK = 500_000
 
 
 def linked_policy_groups(spark: SparkSession, tables_dir: str, clock: RunClock = AS_OF_CLOCK) -> DataFrame:
@@ -24,6 +27,7 @@ def linked_policy_groups(spark: SparkSession, tables_dir: str, clock: RunClock =
     Each vehicle links its policies to the smallest of them, so links grow with the
     holdings, not with their pairs."""
     held = settle(accepted_records(spark, tables_dir, clock).select(*POLICY_KEY).distinct())
+    held = held.repartition(max(1, -(-held.count() // ROWS_PER_TASK)), "plate_number")
     vehicles = held.groupBy("plate_number").agg(F.min("policy_number").alias("first"))
     groups = settle(components(held.join(vehicles, "plate_number"), "policy_number", "first"))
     policies = groups.groupBy("root").agg(F.count("*").alias("group_policies"))
